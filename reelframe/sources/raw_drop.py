@@ -60,20 +60,27 @@ def _null_unless_ok(cols: dict[str, Column]) -> list[Column]:
     return [F.when(F.col("status") == OK, c).alias(name) for name, c in cols.items()]
 
 
-def movie_lines(lines: DataFrame, source_file: str | None = "movies.dat") -> DataFrame:
-    """Verdict per movies.dat line: ``movie_id::title::genres``."""
+def movie_lines(lines: DataFrame, source_file: str | None = "movies.dat",
+                dedupe: bool = True) -> DataFrame:
+    """Verdict per movies.dat line: ``movie_id::title::genres``.
+
+    With ``dedupe=False`` the duplicate-id rule is left for
+    ``resolve_duplicates`` (used when lines arrive in pieces).
+    """
     f = _fields(lines, source_file, FIELD_SEP)
     status = (F.when(F.size("_f") < 3, SHORT)
               .when(~is_whole_number(_f(0)), BAD_ID)
               .otherwise(OK))
     f = f.withColumn("status", status).withColumn(
         "_id", F.when(F.col("status") == OK, _f(0).cast("bigint")))
-    f = _first_ok_wins(f, "_id")
+    if dedupe:
+        f = _first_ok_wins(f, "_id")
     return f.select("line_id", "source_file", "line", "status", *_null_unless_ok({
         "movie_id": F.col("_id"), "title": _f(1), "genres": _f(2)}))
 
 
-def user_lines(lines: DataFrame, source_file: str | None = "users.dat") -> DataFrame:
+def user_lines(lines: DataFrame, source_file: str | None = "users.dat",
+               dedupe: bool = True) -> DataFrame:
     """Verdict per users.dat line: ``user_id::gender::age::occupation::zip_code``."""
     f = _fields(lines, source_file, FIELD_SEP)
     age_ok = is_whole_number(_f(2)) & _f(2).try_cast("int").isNotNull()
@@ -83,13 +90,15 @@ def user_lines(lines: DataFrame, source_file: str | None = "users.dat") -> DataF
               .otherwise(OK))
     f = f.withColumn("status", status).withColumn(
         "_id", F.when(F.col("status") == OK, _f(0).cast("bigint")))
-    f = _first_ok_wins(f, "_id")
+    if dedupe:
+        f = _first_ok_wins(f, "_id")
     return f.select("line_id", "source_file", "line", "status", *_null_unless_ok({
         "user_id": F.col("_id"), "gender": _f(1), "age": _f(2).try_cast("int"),
         "occupation": _f(3), "zip_code": _f(4)}))
 
 
-def rating_lines(lines: DataFrame, source_file: str | None = "ratings.dat") -> DataFrame:
+def rating_lines(lines: DataFrame, source_file: str | None = "ratings.dat",
+                 dedupe: bool = True) -> DataFrame:
     """Verdict per ratings.dat line: ``user_id::movie_id::rating::ts``; no duplicate rule."""
     f = _fields(lines, source_file, FIELD_SEP)
     stars = _f(2).try_cast("bigint")
@@ -106,7 +115,7 @@ def rating_lines(lines: DataFrame, source_file: str | None = "ratings.dat") -> D
 
 
 def sample_lines(lines: DataFrame, source_file: str | None = "samples.data",
-                 n_features: int = N_SAMPLE_FEATURES) -> DataFrame:
+                 dedupe: bool = True, n_features: int = N_SAMPLE_FEATURES) -> DataFrame:
     """Verdict per samples.data line: ``id,f1,...,f9,label``; extra fields ignored."""
     f = _fields(lines, source_file, SAMPLE_SEP)
     feats = [_f(i) for i in range(1, n_features + 1)]
@@ -152,9 +161,29 @@ LOADERS = {"movies.dat": movie_lines, "users.dat": user_lines, "ratings.dat": ra
            "samples.data": sample_lines}
 
 
-def drop_verdicts(lines: DataFrame) -> DataFrame:
+# The key whose first ``ok`` line wins, per file (files without one keep every line).
+DUPLICATE_KEYS = {"movies.dat": "movie_id", "users.dat": "user_id"}
+
+
+def resolve_duplicates(verdicts: DataFrame, source_file: str) -> DataFrame:
+    """Apply the duplicate-id rule to verdicts made with ``dedupe=False``.
+
+    Lines are judged by line_id, not by arrival, so this gives the same
+    statuses as loading all lines at once.
+    """
+    key = DUPLICATE_KEYS.get(source_file)
+    if key is None:
+        return verdicts
+    cols = [c for c in verdicts.columns]
+    typed = [c for c in TYPED_COLUMNS[source_file]]
+    out = _first_ok_wins(verdicts.withColumn("_id", F.col(key)), "_id")
+    return out.select(*[F.when(F.col("status") == OK, F.col(c)).alias(c) if c in typed else F.col(c)
+                        for c in cols])
+
+
+def drop_verdicts(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """``(source_file, line_id, line, status)`` for every line of a drop."""
-    parts = [LOADERS[name](lines, name).select("source_file", "line_id", "line", "status")
+    parts = [LOADERS[name](lines, name, dedupe).select("source_file", "line_id", "line", "status")
              for name in FILES]
     unknown = (lines.filter(~F.col("source_file").isin(list(FILES)) | F.col("source_file").isNull())
                .select("source_file", "line_id", "line", F.lit(UNKNOWN_FILE).alias("status")))
@@ -195,3 +224,21 @@ def write_drop(lines: DataFrame, out_dir: str) -> None:
             .write.mode("overwrite").parquet(f"{out}/{TABLE_NAMES[name]}")
     quarantine_rows(drop_verdicts(lines)).write.mode("overwrite") \
         .partitionBy("source_file").parquet(f"{out}/quarantine")
+
+
+def write_drop_from_verdicts(verdicts: DataFrame, out_dir: str) -> None:
+    """Write typed tables and one quarantine from already-resolved drop verdicts."""
+    out = out_dir.rstrip("/")
+    verdicts = verdicts.persist()
+    try:
+        for name in FILES:
+            typed = LOADERS[name](verdicts.filter(F.col("source_file") == name)
+                                  .select("line_id", "source_file", "line"), name, False)
+            final = typed.drop("status").join(
+                verdicts.select("line_id", "source_file", "status"), ["line_id", "source_file"])
+            typed_rows(final, ["line_id"] + TYPED_COLUMNS[name]) \
+                .write.mode("overwrite").parquet(f"{out}/{TABLE_NAMES[name]}")
+        quarantine_rows(verdicts).write.mode("overwrite").partitionBy("source_file") \
+            .parquet(f"{out}/quarantine")
+    finally:
+        verdicts.unpersist()
