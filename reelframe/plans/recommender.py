@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions import array_dot
 from reelframe.operators import recommendation as RC
-from reelframe.operators.relational import first_n_per_group
 from reelframe.session import job_folder
 from reelframe.sources import tables as T
 
@@ -115,43 +113,23 @@ def prediction_vs_known_rating(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def top_movies_for_requested_users(spark: SparkSession, tables_dir: str, n: int = 10,
-                                   block_size: int = 4096) -> DataFrame:
+                                   user_block: int = 1024, movie_block: int = 4096) -> DataFrame:
     """Top ``n`` unrated catalog movies per requesting user by half-step score.
 
-    Exact top-n needs every (user, candidate movie) score, so the movies are
-    hashed into blocks of about ``block_size``; each (user, block) pair
-    scores its block in one array expression, drops the user's rated movies
-    of that block and keeps only its own top ``n``.  At most ``n`` rows per
-    (user, block) leave that step, and the final per-user top ``n`` is a
-    partial window-group limit.  This is the blocked scheme MLlib uses for
-    recommending to a user subset.
+    Exact top-n needs every (user, candidate) score.  Users and candidate
+    movies are hashed into blocks; each (user block, movie block) pair is
+    scored with one matrix product, the user's rated movies are masked, and
+    only each user's top ``n`` of that block leaves the task.  The final
+    per-user top ``n`` is a partial window-group limit.  This is the blocked
+    scheme MLlib uses to recommend for all users.
     """
     users = (half_step_user_factors(spark, tables_dir)
-             .join(T.score_requests(spark, tables_dir).select("user_id").distinct(), "user_id", "left_semi")
-             .select("user_id", F.col("factors").alias("_x")))
-    candidates = (T.movie_factors(spark, tables_dir)
-                  .join(T.movies(spark, tables_dir).select("movie_id"), "movie_id", "left_semi"))
-    n_movies = candidates.count()
-    n_blocks = max(1, -(-n_movies // block_size))
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).cast("int")
-    blocks = (candidates.withColumn("_b", block).groupBy("_b")
-              .agg(F.collect_list(F.struct("movie_id", "factors")).alias("_items")))
-    rated = (T.ratings(spark, tables_dir).select("user_id", "movie_id")
-             .join(users.select("user_id"), "user_id", "left_semi")
-             .withColumn("_b", block).groupBy("user_id", "_b")
-             .agg(F.collect_set("movie_id").alias("_rated")))
-    pairs = (users.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-             .join(blocks, "_b").join(rated, ["user_id", "_b"], "left"))
-    scored = F.transform(
-        F.filter("_items", lambda it: ~F.coalesce(F.array_contains(F.col("_rated"), it["movie_id"]),
-                                                  F.lit(False))),
-        lambda it: F.struct((-array_dot(F.col("_x"), it["factors"])).alias("neg"),
-                            it["movie_id"].alias("movie_id")))
-    best = pairs.select("user_id", F.explode(F.slice(F.array_sort(scored), 1, n)).alias("_s"))
-    flat = best.select("user_id", F.col("_s.movie_id").alias("movie_id"),
-                       (-F.col("_s.neg")).alias("score"))
-    top = first_n_per_group(flat, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], n)
-    return top.select("user_id", F.col("pos").cast("int").alias("pos"), "movie_id", "score")
+             .join(T.score_requests(spark, tables_dir).select("user_id").distinct(), "user_id", "left_semi"))
+    movies = (T.movie_factors(spark, tables_dir)
+              .join(T.movies(spark, tables_dir).select("movie_id"), "movie_id", "left_semi"))
+    rated = T.ratings(spark, tables_dir).select("user_id", "movie_id")
+    return RC.recommend_blocked(users, movies, rated, n, user_block, movie_block) \
+        .select("user_id", "pos", "movie_id", "score")
 
 
 def als_factorise(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

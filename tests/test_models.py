@@ -203,7 +203,7 @@ def test_top_movies_against_brute_force(spark, data_root):
         rated[u].add(m)
     req = {u for (u,) in con.execute(f"SELECT DISTINCT user_id FROM '{tables}/score_requests.parquet'").fetchall()}
     got = defaultdict(list)
-    for r in R.top_movies_for_requested_users(spark, tables, block_size=8).collect():
+    for r in R.top_movies_for_requested_users(spark, tables, user_block=16, movie_block=8).collect():
         got[r.user_id].append((r.pos, r.movie_id))
     for u in req & set(users):
         scores = sorted(((-(users[u] @ y), m) for m, y in mf.items() if m not in rated[u]))[:10]
