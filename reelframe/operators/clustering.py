@@ -101,6 +101,14 @@ class Centres:
         return cls([r["centre"] for r in rows])
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give an iterated input at least one partition per core (small files read as one)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def fit_lloyd(points: DataFrame, start: Sequence[Sequence[float]], max_iter: int = 20,
               features_col: str = "features") -> tuple[Centres, int]:
     """Lloyd's k-means from ``start``; returns the final centres and iterations run.
@@ -111,7 +119,7 @@ def fit_lloyd(points: DataFrame, start: Sequence[Sequence[float]], max_iter: int
     if not start:
         return Centres([]), 0
     dim = len(start[0])
-    cached = points.select(F.col(features_col).alias("_x")).persist()
+    cached = _spread(points.select(F.col(features_col).alias("_x"))).persist()
     try:
         centres = Centres(start)
         for it in range(1, max_iter + 1):
