@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.session import job_folder, path_exists
+from reelframe.session import job_folder, list_dirs
 from reelframe.sources import tables as T
 
 STATS_SCHEMA = "movie_id bigint, n_rows bigint, n_rated bigint, sum_rating double"
@@ -53,12 +53,13 @@ def merge_batch(current: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 class StatsTable:
-    """Versioned per-movie statistics plus a ledger of applied batches.
+    """Versioned per-movie statistics; the version folders are the ledger of applied batches.
 
-    Version ``k`` is written completely before the ledger records the batch
-    that made it, so a stop between the two only means that batch is merged
-    again, from version ``k - 1``, on the next run.  The ledger is read once
-    when the table is opened.
+    Merging batch ``b`` writes version ``k`` to ``stats/<k>_<b>``; Spark
+    marks the folder finished (``_SUCCESS``) only after every file is in
+    place, so a finished folder both holds the table and records that ``b``
+    is applied.  A stop mid-write leaves an unfinished folder that the next
+    run ignores and rewrites.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,29 +68,33 @@ class StatsTable:
         self.applied = self._read_ledger()
 
     def _read_ledger(self) -> list[tuple[int, str]]:
-        path = f"{self.root}/ledger"
-        if not path_exists(self.spark, path):
-            return []
-        rows = self.spark.read.schema("version int, batch string").parquet(path).collect()
-        return sorted((r["version"], r["batch"]) for r in rows)
+        out = []
+        for name in list_dirs(self.spark, f"{self.root}/stats"):
+            version, _, batch = name.partition("_")
+            out.append((int(version), batch))
+        return sorted(out)
+
+    def _folder(self, version: int, batch: str) -> str:
+        return f"{self.root}/stats/{version:06d}_{batch}"
 
     def current(self) -> DataFrame:
         if not self.applied:
             return self.spark.createDataFrame([], STATS_SCHEMA)
-        return self.spark.read.schema(STATS_SCHEMA).parquet(f"{self.root}/stats/v={self.applied[-1][0]}")
+        return self.spark.read.schema(STATS_SCHEMA).parquet(self._folder(*self.applied[-1]))
 
     def apply(self, batch: str, rows: DataFrame) -> bool:
-        """Merge one batch unless the ledger already holds it; True if it was applied."""
+        """Merge one batch unless it is already applied; True if it was applied."""
         if batch in {b for _, b in self.applied}:
             return False
         version = (self.applied[-1][0] + 1) if self.applied else 1
-        merge_batch(self.current(), rows).write.mode("overwrite") \
-            .parquet(f"{self.root}/stats/v={version}")
-        self.spark.createDataFrame([(version, batch)], "version int, batch string").coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/ledger")
+        merge_batch(self.current(), rows).coalesce(self._files()) \
+            .write.mode("overwrite").parquet(self._folder(version, batch))
         self.applied.append((version, batch))
         return True
 
+    def _files(self) -> int:
+        return max(1, self.spark.sparkContext.defaultParallelism)
+
 
 def movie_stats_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the ratings month by month (then null-ts rows) into per-movie statistics.
