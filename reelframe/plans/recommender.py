@@ -42,19 +42,12 @@ def als_item_half_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def als_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Squared error plus ridge penalty of the half-step model, with RMSE."""
-    movies = T.movie_factors(spark, tables_dir)
-    users = half_step_user_factors(spark, tables_dir)
-    scored = RC.predict(rated_rows(spark, tables_dir), users, movies)
-    err = scored.agg(F.count(F.lit(1)).alias("n_rows"),
-                     F.sum((F.col("rating") - F.col("prediction")) ** 2).alias("sse"))
-    user_pen = users.select(F.sum(RC.squared_norm("factors"))).scalar()
-    movie_pen = movies.select(F.sum(RC.squared_norm("factors"))).scalar()
-    penalty = F.coalesce(user_pen, F.lit(0.0)) + F.coalesce(movie_pen, F.lit(0.0))
-    sse = F.coalesce(F.col("sse"), F.lit(0.0))
-    return err.select("n_rows", sse.alias("sse"), penalty.alias("penalty"),
-                      (sse + penalty).alias("objective"),
-                      F.when(F.col("n_rows") > 0, F.sqrt(sse / F.col("n_rows"))).alias("rmse"))
+    """Squared error plus ridge penalty of the half-step model, with RMSE.
+
+    The penalty covers every user factor and every saved movie factor.
+    """
+    return RC.objective(rated_rows(spark, tables_dir), half_step_user_factors(spark, tables_dir),
+                        T.movie_factors(spark, tables_dir), REG)
 
 
 def lookup_movie_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +143,21 @@ def als_predictions(spark: SparkSession, tables_dir: str, state_dir: str | None
                                rank=RANK, iterations=ITERATIONS, reg=REG, init="constant")
     requests = T.score_requests(spark, tables_dir).select("request_id", "user_id", "movie_id")
     return RC.predict(requests, users, movies).select("request_id", "user_id", "movie_id", "prediction")
+
+
+def als_training_curve(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Training loss after each round of the factorisation, to watch convergence.
+
+    One row per round 1..10: rows used, squared error, ridge penalty,
+    objective and RMSE of that round's user and movie factors.  With exact
+    ridge solves every half-step can only lower the objective, so the curve
+    never rises; a rise points at numerical trouble.
+    """
+    state = state_dir or job_folder(spark, "als-curve")
+    rows = rated_rows(spark, tables_dir)
+    RC.fit_als(rows, state, rank=RANK, iterations=ITERATIONS, reg=REG)
+    curve = None
+    for it, users, movies in RC.als_history(spark, state, ITERATIONS):
+        step = RC.objective(rows, users, movies, REG).select(F.lit(it).alias("iteration"), "*")
+        curve = step if curve is None else curve.unionByName(step)
+    return curve

@@ -41,3 +41,10 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int |
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     (df.repartition(n, *keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").parquet(path))
+
+
+def dump(df: DataFrame, *cols, out=print) -> None:
+    """Print every row as a ``(a,b,...)`` tuple line, streaming one partition at a time."""
+    rendered = tuple_lines(df, *(cols or df.columns))
+    for row in rendered.toLocalIterator():
+        out(row[0])

@@ -22,9 +22,29 @@ from reelframe.functions import (
 )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, in a column named ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str, with_line_id: bool = False) -> DataFrame:
+    """One row per text line, in a column named ``line``.
+
+    ``with_line_id`` adds ``line_id``, unique and increasing in file order
+    (partition index in the high bits, so no shuffle is needed to number
+    the lines).
+    """
+    df = spark.read.text(path).withColumnRenamed("value", "line")
+    if with_line_id:
+        df = df.select(F.monotonically_increasing_id().alias("line_id"), "line")
+    return df
+
+
+def read_keyed_vectors(spark: SparkSession, path: str, d: int) -> DataFrame:
+    """Read ``<id> <v1> ... <vd>`` text lines; accepted lines as (line_id, item_id, features)."""
+    return parse_item_vectors(read_lines(spark, path, with_line_id=True), d)
+
+
+def read_labeled_points(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``id,f1,...,f9,label`` text lines; one verdict per line (see ``raw_drop.sample_lines``)."""
+    from reelframe.sources.raw_drop import sample_lines
+    lines = read_lines(spark, path, with_line_id=True).withColumn("source_file", F.lit(path))
+    return sample_lines(lines, None)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "::",

@@ -209,3 +209,13 @@ def test_top_movies_against_brute_force(spark, data_root):
         scores = sorted(((-(users[u] @ y), m) for m, y in mf.items() if m not in rated[u]))[:10]
         assert [m for _, m in sorted(got[u])] == [m for _, m in scores]
     assert set(got) == req & set(users)
+
+
+def test_training_curve_never_rises(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    curve = sorted(R.als_training_curve(spark, tables, state_dir=f"{scratch}/curve").collect(),
+                   key=lambda r: r.iteration)
+    assert [r.iteration for r in curve] == list(range(1, 11))
+    objectives = [r.objective for r in curve]
+    assert all(b <= a * (1 + 1e-9) for a, b in zip(objectives, objectives[1:]))
+    assert all(r.objective == pytest.approx(r.sse + r.penalty) for r in curve)
