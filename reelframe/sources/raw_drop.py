@@ -48,12 +48,18 @@ def _f(i: int) -> Column:
 
 
 def _first_ok_wins(df: DataFrame, key: str) -> DataFrame:
-    """Mark ``ok`` lines whose key already appeared on a smaller ``ok`` line_id as duplicates."""
-    firsts = (df.filter(F.col("status") == OK).groupBy(key)
-              .agg(F.min("line_id").alias("_first")))
-    joined = df.join(firsts, key, "left")
-    dup = (F.col("status") == OK) & (F.col("line_id") != F.col("_first"))
-    return joined.withColumn("status", F.when(dup, F.lit(DUPLICATE)).otherwise(F.col("status")))
+    """Mark ``ok`` lines whose key already appeared on a smaller ``ok`` line_id as duplicates.
+
+    Only keyed ``ok`` lines take part in the join; rejected lines (null key)
+    bypass it, so they never pile up in the one partition null keys hash to.
+    """
+    keyed = (F.col("status") == OK) & F.col(key).isNotNull()
+    ok = df.filter(keyed)
+    firsts = ok.groupBy(key).agg(F.min("line_id").alias("_first"))
+    judged = ok.join(firsts, key).withColumn(
+        "status", F.when(F.col("line_id") != F.col("_first"), F.lit(DUPLICATE)).otherwise(F.col("status")))
+    rest = df.filter(~keyed).withColumn("_first", F.lit(None).cast("bigint"))
+    return judged.unionByName(rest)
 
 
 def _null_unless_ok(cols: dict[str, Column]) -> list[Column]:

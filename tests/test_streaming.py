@@ -36,14 +36,10 @@ def _restarted(run, spark, tables, scratch, name, rows, n_parts=6):
 
 @pytest.mark.parametrize("run,sql", [
     (J.run_ratings_latest, C.LATEST_RATING_PER_PAIR_SQL),
-    (J.run_ratings_movie_stats,
-     "SELECT movie_id, count(*) n_rows, count(rating) n_rated, sum(rating) sum_rating, min(rating) min_rating, "
-     "max(rating) max_rating, avg(rating) avg_rating FROM ratings GROUP BY movie_id"),
-    (J.run_ratings_daily_counts,
-     "SELECT CAST(make_timestamp(ts * 1000000) AS DATE) rating_day, count(*) n_rows, count(rating) n_rated, "
-     "avg(rating) avg_rating FROM ratings WHERE ts IS NOT NULL GROUP BY 1"),
-    (J.run_ratings_quarantine, "SELECT * FROM ratings WHERE rating IN (1, 2, 3, 4, 5) AND ts IS NOT NULL"),
-    (J.run_ratings_dedup, "SELECT DISTINCT * FROM ratings"),
+    (J.run_ratings_movie_stats, J.RATINGS_STREAM_MOVIE_STATS_SQL),
+    (J.run_ratings_daily_counts, J.RATINGS_STREAM_DAILY_COUNTS_SQL),
+    (J.run_ratings_quarantine, J.RATINGS_STREAM_QUARANTINE_SQL),
+    (J.run_ratings_dedup, J.RATINGS_STREAM_DEDUP_SQL),
     (J.run_ratings_lowest_action_war, C.LOWEST_RATED_ACTION_WAR_RATERS_SQL),
 ], ids=lambda v: getattr(v, "__name__", "sql"))
 def test_ratings_streams_after_restart(spark, data_root, scratch, ratings_rows, run, sql):
