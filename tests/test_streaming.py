@@ -84,3 +84,22 @@ def test_movie_stats_upsert_rerun_is_noop(spark, data_root, scratch):
     months = con.execute(f"SELECT count(DISTINCT strftime(make_timestamp(ts * 1000000), '%Y-%m')) "
                          f"FROM '{tables}/ratings.parquet'").fetchall()[0][0]
     assert len(ledger) in (months, months + 1)
+
+
+def test_drop_tables_written_from_stream_log_equal_batch_load(spark, data_root, scratch):
+    from reelframe.sources import raw_drop as RD
+    tables = f"{data_root}/sf0.001"
+    rows = [tuple(r) for r in spark.read.parquet(f"{tables}/dat_lines.parquet").collect()]
+    state = f"{scratch}/state"
+    write_parts(spark, f"{scratch}/src", "dat_lines", _shuffled_parts(rows, 4))
+    J.run_dat_lines_load(spark, tables, state, source_dir=f"{scratch}/src", files_per_batch=1)
+    J.drop_tables_from_log(spark, state, f"{scratch}/streamed")
+    RD.write_drop(spark.read.parquet(f"{tables}/dat_lines.parquet"), f"{scratch}/batch")
+    for name in ("movies", "users", "ratings", "samples", "quarantine"):
+        a = rows_of_spark(spark.read.parquet(f"{scratch}/streamed/{name}"))
+        b = rows_of_spark(spark.read.parquet(f"{scratch}/batch/{name}"))
+        assert a == b, name
+    # A rerun of the batch load leaves every table unchanged.
+    before = rows_of_spark(spark.read.parquet(f"{scratch}/batch/movies"))
+    RD.write_drop(spark.read.parquet(f"{tables}/dat_lines.parquet"), f"{scratch}/batch")
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/batch/movies")) == before
