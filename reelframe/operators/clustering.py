@@ -21,6 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,18 +76,27 @@ class Centres:
         return F.lit(self.centres).cast("array<array<double>>")
 
     def distances(self, features: Column) -> Column:
-        """Array of squared distances from ``features`` to every centre."""
+        """Array of squared distances from ``features`` to every centre (JVM expression)."""
         return F.transform(self.literal(), lambda c: squared_distance(features, c))
 
+    def nearest_column(self, features: Column) -> Column:
+        """Index of the nearest centre, ties to the lowest index.
+
+        Evaluated in Arrow batches with NumPy: per batch, the squared
+        differences to all K centres are summed and the first minimum taken.
+        The K x D centres travel in the function's closure.
+        """
+        return _nearest_udf(self.centres)(features)
+
     def assign(self, points: DataFrame, features_col: str = "features",
                out_col: str = "cluster") -> DataFrame:
-        return points.withColumn(out_col, nearest_in(self.distances(F.col(features_col))))
+        return points.withColumn(out_col, self.nearest_column(F.col(features_col)))
 
     def with_cost(self, points: DataFrame, features_col: str = "features") -> DataFrame:
         """Points with ``cluster`` and ``sq_distance`` to that centre."""
-        assigned = points.withColumn("_d", self.distances(F.col(features_col)))
-        return (assigned.withColumn("cluster", nearest_in(F.col("_d")))
-                .withColumn("sq_distance", F.array_min("_d")).drop("_d"))
+        assigned = self.assign(points, features_col)
+        own = self.centre_column(F.col("cluster"))
+        return assigned.withColumn("sq_distance", squared_distance(F.col(features_col), own))
 
     def centre_column(self, cluster: Column) -> Column:
         return F.element_at(self.literal(), cluster + 1)
@@ -109,6 +120,28 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Rows per NumPy block when scoring points against centres (bounds task memory).
+NEAREST_BLOCK_ROWS = 4096
+
+
+def _nearest_udf(centres: Sequence[Sequence[float]]):
+    c = np.asarray(centres, dtype=float)
+
+    @F.pandas_udf("int")
+    def nearest(features: pd.Series) -> pd.Series:
+        if len(features) == 0:
+            return pd.Series([], dtype="int32")
+        x = np.stack(features.to_numpy()).astype(float)
+        out = np.empty(len(x), dtype=np.int32)
+        for lo in range(0, len(x), NEAREST_BLOCK_ROWS):
+            block = x[lo:lo + NEAREST_BLOCK_ROWS]
+            d2 = ((block[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+            out[lo:lo + len(block)] = d2.argmin(axis=1)
+        return pd.Series(out)
+
+    return nearest
+
+
 def fit_lloyd(points: DataFrame, start: Sequence[Sequence[float]], max_iter: int = 20,
               features_col: str = "features") -> tuple[Centres, int]:
     """Lloyd's k-means from ``start``; returns the final centres and iterations run.

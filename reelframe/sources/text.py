@@ -86,23 +86,22 @@ ZERO_FRACTION_ID = r"-?[0-9]+(?:\.0+)?"
 def item_vectors_with_verdict(lines: DataFrame, d: int = 48) -> DataFrame:
     """Parse ``<id> <v1> ... <vd>`` lines; every line gets ``accepted`` true or false.
 
-    Trailing spaces are dropped, then the line is split on single spaces.  A
-    line is accepted with exactly ``d + 1`` non-empty tokens, an id with zero
-    fraction and numeric values; accepted lines carry ``item_id`` and
-    ``features`` (doubles).
+    Trailing spaces are dropped; the line must then be exactly ``d + 1``
+    non-empty tokens separated by single spaces: an id with zero fraction
+    followed by ``d`` decimals.  That is one anchored regex per line (no
+    per-token lambda), and the values are converted with one array cast.
+    Accepted lines carry ``item_id`` and ``features`` (doubles).
     """
-    tokens = F.split(strip_trailing(F.col("line"), " "), " ", -1)
-    parsed = lines.select("line_id", "line", tokens.alias("_t"))
-    head = F.col("_t")[0]
-    values = F.slice(F.col("_t"), 2, d)
-    ok = ((F.size("_t") == d + 1)
-          & full_match(head, ZERO_FRACTION_ID)
-          & F.split(head, r"\.", 2)[0].try_cast("bigint").isNotNull()
-          & F.forall(values, lambda t: full_match(t, DECIMAL)))
+    stripped = strip_trailing(F.col("line"), " ")
+    shape = ZERO_FRACTION_ID + "(?: " + DECIMAL + "){" + str(d) + "}"
+    tokens = F.split(stripped, " ", -1)
+    parsed = lines.select("line_id", "line", full_match(stripped, shape).alias("_shape"), tokens.alias("_t"))
+    head = F.split(F.col("_t")[0], r"\.", 2)[0]
+    ok = F.coalesce(F.col("_shape") & head.try_cast("bigint").isNotNull(), F.lit(False))
     return parsed.select(
         "line_id", "line", ok.alias("accepted"),
-        F.when(ok, F.split(head, r"\.", 2)[0].cast("bigint")).alias("item_id"),
-        F.when(ok, F.transform(values, lambda t: t.cast("double"))).alias("features"))
+        F.when(ok, head.cast("bigint")).alias("item_id"),
+        F.when(ok, F.slice(F.col("_t"), 2, d).cast("array<double>")).alias("features"))
 
 
 def parse_item_vectors(lines: DataFrame, d: int = 48) -> DataFrame:
