@@ -103,3 +103,17 @@ def test_drop_tables_written_from_stream_log_equal_batch_load(spark, data_root,
     before = rows_of_spark(spark.read.parquet(f"{scratch}/batch/movies"))
     RD.write_drop(spark.read.parquet(f"{tables}/dat_lines.parquet"), f"{scratch}/batch")
     assert rows_of_spark(spark.read.parquet(f"{scratch}/batch/movies")) == before
+
+
+def test_keyed_table_snapshots(spark, scratch):
+    from reelframe.streaming.sinks import AdditiveState, KeyedTable
+    table = KeyedTable(f"{scratch}/kt", ["k"], "k bigint, v string", snapshot_every=2)
+    adds = AdditiveState(f"{scratch}/add", ["k"], ["n"], "k bigint, n bigint", snapshot_every=2)
+    for b in range(7):
+        table.upsert(spark.createDataFrame([(b % 3, f"v{b}")], "k bigint, v string"), b)
+        adds.add(spark.createDataFrame([(b % 3, 1)], "k bigint, n bigint"), b)
+    assert sorted(map(tuple, table.current(spark).collect())) == [(0, "v6"), (1, "v4"), (2, "v5")]
+    assert sorted(map(tuple, adds.total(spark).collect())) == [(0, 3), (1, 2), (2, 2)]
+    # Replaying a batch (same id, same rows) changes nothing.
+    table.upsert(spark.createDataFrame([(1, "v4")], "k bigint, v string"), 4)
+    assert sorted(map(tuple, table.current(spark).collect())) == [(0, "v6"), (1, "v4"), (2, "v5")]
