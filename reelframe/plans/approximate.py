@@ -61,7 +61,7 @@ def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str, share: floa
     """
     ratings = T.ratings(spark, tables_dir).select("movie_id")
     found = ratings.freqItems(["movie_id"], support).first()[0] or []
-    candidates = [int(v) for v in found if v is not None][: int(1 / support) + 1]
+    candidates = [int(v) for v in found if v is not None]
     key = F.when(F.col("movie_id").isin(candidates), F.col("movie_id"))
     counts = ratings.groupBy(key.alias("movie_id")).agg(F.count(F.lit(1)).alias("approx_rows"))
     total = F.sum("approx_rows").over(Window.partitionBy())
