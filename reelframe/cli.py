@@ -128,9 +128,47 @@ JOBS = {
     "ratings_stream_lowest_action_war": (streams.ratings_stream_lowest_action_war, None),
     "dat_lines_stream_load": (streams.dat_lines_stream_load, None),
     "score_requests_stream_predictions": (streams.score_requests_stream_predictions, None),
+    "segment_users": (catalog.segment_users, None),
+    "zip_pattern_users": (catalog.zip_pattern_users, None),
+    "movies_with_exact_genres": (catalog.movies_with_exact_genres, None),
+    "movies_with_genres_in": (catalog.movies_with_genres_in, None),
+    "movies_without_ratings": (catalog.movies_without_ratings, None),
+    "ratings_without_catalog": (catalog.ratings_without_catalog, None),
+    "ratings_without_user": (catalog.ratings_without_user, None),
+    "lowest_mean_movies": (catalog.lowest_mean_movies, None),
+    "lowest_mean_per_genre_string": (catalog.lowest_mean_per_genre_string, None),
+    "segment_movie_means": (catalog.segment_movie_means, None),
+    "genre_string_rating_summary": (catalog.genre_string_rating_summary, None),
+    "gender_movie_means": (catalog.gender_movie_means, None),
+    "ratings_with_catalog": (catalog.ratings_with_catalog, None),
+    "user_activity_summary": (catalog.user_activity_summary, None),
+    "distinct_rater_and_movie_counts": (catalog.distinct_rater_and_movie_counts, None),
+    "first_ratings_per_movie": (catalog.first_ratings_per_movie, _table(["movie_id", "pos"])),
+    "duplicate_specimens": (quality.duplicate_specimens, None),
+    "parse_fields_lenient": (ingest.parse_fields_lenient, None),
+    "specimen_split": (classifiers.specimen_split, None),
+    "naive_bayes_holdout_predictions": (classifiers.naive_bayes_holdout_predictions, None),
+    "naive_bayes_confusion": (classifiers.naive_bayes_confusion, None),
+    "naive_bayes_score_all": (classifiers.naive_bayes_score_all, None),
+    "classifier_model_reload": (classifiers.classifier_model_reload, None),
+    "tree_holdout_predictions": (classifiers.tree_holdout_predictions, None),
+    "kmeans_centres": (clusters.kmeans_centres, None),
+    "kmeans_within_cost": (clusters.kmeans_within_cost, None),
+    "kmeans_model_reload": (clusters.kmeans_model_reload, None),
+    "cluster_genre_profile": (clusters.cluster_genre_profile, None),
+    "als_user_half_step": (recommender.als_user_half_step, _table(["user_id"])),
+    "als_item_half_step": (recommender.als_item_half_step, _table(["movie_id"])),
+    "als_objective": (recommender.als_objective, None),
+    "als_training_curve": (recommender.als_training_curve, None),
+    "lookup_movie_factors": (recommender.lookup_movie_factors, None),
+    "movie_factor_gram": (recommender.movie_factor_gram, None),
+    "unscorable_requests": (recommender.unscorable_requests, None),
+    "prediction_vs_known_rating": (recommender.prediction_vs_known_rating, None),
+    "approx_distinct_totals": (approximate.approx_distinct_totals, None),
+    "approx_user_activity_quantiles": (approximate.approx_user_activity_quantiles, None),
 }
 
-STATEFUL = {"als_factorise", "als_predictions", "movie_stats_upsert", "ratings_stream_latest",
+STATEFUL = {"als_factorise", "als_predictions", "als_training_curve", "movie_stats_upsert", "ratings_stream_latest",
             "ratings_stream_movie_stats", "ratings_stream_daily_counts", "ratings_stream_quarantine",
             "ratings_stream_dedup", "ratings_stream_lowest_action_war", "dat_lines_stream_load",
             "score_requests_stream_predictions"}

@@ -56,3 +56,24 @@ def test_strip_leading_field_file(spark, scratch):
     path = _write(scratch, "lines.txt", ["7 1  2", "7", "8 3 "])
     rest = text.strip_leading_field(text.read_lines(spark, path, with_line_id=True)).collect()
     assert sorted(r.rest for r in rest) == ["1  2", "3 "]
+
+
+def test_cli_writes_flagship_lines(spark, data_root, scratch):
+    from reelframe.cli import main
+    from reelframe.plans.catalog import lowest_rated_action_war_raters
+    tables = f"{data_root}/sf0.01"
+    out = os.path.join(scratch, "flagship")
+    assert main(["lowest_rated_action_war_raters", "--tables", tables, "--out", out]) == 0
+    lines = sorted(r.line for r in text.read_lines(spark, out).collect())
+    want = sorted(f"({r.user_id})" for r in lowest_rated_action_war_raters(spark, tables).collect())
+    assert lines == want and lines
+
+
+def test_train_test_split_is_disjoint_and_whole(spark):
+    from reelframe.operators.classification import train_test_split
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    for kwargs in ({"key": "k", "seed": 11}, {"seed": 3}):
+        train, test = train_test_split(df, 0.6, **kwargs)
+        a = {r.k for r in train.collect()}
+        b = {r.k for r in test.collect()}
+        assert not a & b and len(a | b) == 1000 and 450 < len(a) < 750
