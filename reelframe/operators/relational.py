@@ -11,14 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.session import cut_lineage
 
-def rows_at_min(df: DataFrame, col: str) -> DataFrame:
+
+def rows_at_min(df: DataFrame, col: str, materialise: bool = True) -> DataFrame:
     """Every row whose ``col`` equals the minimum of ``col``; ties all stay.
 
     The minimum is a scalar subquery (one value), so no window over a single
-    partition and no join to a broadcast copy of the data is needed.  Rows
-    with a null ``col`` never match.
+    partition and no join is needed.  The input is read twice (for the
+    minimum and for the rows), so by default it is first materialised once
+    in the checkpoint folder; pass ``materialise=False`` for inputs that are
+    cheap to recompute.  Rows with a null ``col`` never match.
     """
+    if materialise:
+        df = cut_lineage(df)
     lowest = df.select(F.min(col)).scalar()
     return df.filter(F.col(col) == lowest)
 

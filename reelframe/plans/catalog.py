@@ -21,6 +21,7 @@ from reelframe.operators.relational import (
     nest_rows,
     rows_at_min,
 )
+from reelframe.session import cut_lineage
 from reelframe.sources import tables as T
 
 # The flagship's defaults: the catalog genre string and the user segment.
@@ -80,23 +81,28 @@ def lowest_rated_action_war_raters(spark: SparkSession, tables_dir: str,
     Means cover every rater; the segment filter applies last.  One output
     row per qualifying rating row, so a user repeats once per such rating.
 
-    Plan: ratings are semi-joined to the (small, filtered) candidate movies
-    first, so only candidate rows reach the per-movie mean; the mean is a
-    partial aggregate (a hot movie is pre-combined in every map task); the
-    minimum is a one-value scalar subquery; the final two semi-joins keep
-    ratings multiplicity without ever materialising a join product.
+    Plan: a single scan of the ratings, semi-joined to the candidate movies
+    and flagged with segment membership, folds into one partial aggregate per
+    (movie, user): rating sum and count, row count, segment flag.  That
+    small table is materialised once; the per-movie means, their minimum (a
+    scalar subquery) and the output rows (segment pairs of the lowest movies,
+    repeated by their row count) all read it instead of the ratings.
     """
     candidates = T.movies(spark, tables_dir).filter(F.col("genres") == genres).select("movie_id")
-    rated = (T.ratings(spark, tables_dir).select("user_id", "movie_id", "rating")
-             .join(candidates, "movie_id", "left_semi"))
-    means = (rated.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
+    segment = (segment_filter(T.users(spark, tables_dir), gender, age_lo, age_hi, zip_pattern)
+               .select("user_id", F.lit(True).alias("_seg")))
+    pairs = (T.ratings(spark, tables_dir).select("user_id", "movie_id", "rating")
+             .join(candidates, "movie_id", "left_semi")
+             .join(segment, "user_id", "left")
+             .groupBy("movie_id", "user_id")
+             .agg(F.sum("rating").alias("_s"), F.count("rating").alias("_c"),
+                  F.count(F.lit(1)).alias("_n"), F.max("_seg").alias("_seg")))
+    pairs = cut_lineage(pairs)
+    means = (pairs.groupBy("movie_id").agg((F.sum("_s") / F.sum("_c")).alias("avg_rating"))
              .filter(F.col("avg_rating").isNotNull()))
-    lowest = rows_at_min(means, "avg_rating").select("movie_id")
-    segment = segment_filter(T.users(spark, tables_dir), gender, age_lo, age_hi,
-                             zip_pattern).select("user_id")
-    return (rated.join(lowest, "movie_id", "left_semi")
-            .join(segment, "user_id", "left_semi")
-            .select("user_id"))
+    lowest = rows_at_min(means, "avg_rating", materialise=False).select("movie_id")
+    hits = pairs.filter(F.col("_seg")).join(lowest, "movie_id", "left_semi")
+    return hits.select(F.explode(F.array_repeat(F.col("user_id"), F.col("_n").cast("int"))).alias("user_id"))
 
 
 LOWEST_RATED_ACTION_WAR_RATERS_SQL = """
