@@ -44,8 +44,9 @@ def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                       F.sum(F.col("c") - 1).alias("extra"))
     repeats = pairs.agg(F.sum("extra").alias("repeat"),
                         F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("rerated"))
-    both = flagged.select("*", repeats.select("repeat").scalar().alias("repeat"),
-                          repeats.select("rerated").scalar().alias("rerated"))
+    both = (flagged.select("*", repeats.select(F.struct("repeat", "rerated")).scalar().alias("_r"))
+            .select("*", F.col("_r.repeat").alias("repeat"), F.col("_r.rerated").alias("rerated"))
+            .drop("_r"))
     return _checks_to_rows(both, ["total", "null_rating", "bad_rating", "null_ts", "unknown_user",
                                   "unknown_movie", "repeat", "rerated"])
 
