@@ -5,10 +5,8 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reelframe.operators import classification as CL
-from reelframe.operators import clustering as KM
 from reelframe.operators import recommendation as RC
 from reelframe.plans import classifiers as K
 from reelframe.plans import clusters as CS
