@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelframe.operators import classification as CL
 from reelframe.plans import approximate, catalog, classifiers, clusters, incremental, ingest, quality, recommender
-from reelframe.session import build_session
+from reelframe.session import build_session, job_folder
 from reelframe.sources import raw_drop as R
 from reelframe.sources import sinks as S
 from reelframe.sources import tables as T
@@ -174,6 +174,19 @@ STATEFUL = {"als_factorise", "als_predictions", "als_training_curve", "movie_sta
             "score_requests_stream_predictions"}
 
 
+# Stream jobs that can also read a landing folder and keep running.
+STREAM_RUNNERS = {
+    "ratings_stream_latest": streams.run_ratings_latest,
+    "ratings_stream_movie_stats": streams.run_ratings_movie_stats,
+    "ratings_stream_daily_counts": streams.run_ratings_daily_counts,
+    "ratings_stream_quarantine": streams.run_ratings_quarantine,
+    "ratings_stream_dedup": streams.run_ratings_dedup,
+    "ratings_stream_lowest_action_war": streams.run_ratings_lowest_action_war,
+    "dat_lines_stream_load": streams.run_dat_lines_load,
+    "score_requests_stream_predictions": streams.run_score_requests,
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reelframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
@@ -181,10 +194,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder for the job's output step")
     parser.add_argument("--state", help="state folder for resumable jobs")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; default: from spark-submit")
+    parser.add_argument("--source", help="stream jobs: landing folder of Parquet files to stream")
+    parser.add_argument("--follow", action="store_true",
+                        help="stream jobs: keep running, one micro-batch per trigger interval")
     args = parser.parse_args(argv)
     spark = build_session(f"reelframe-{args.job}", master=args.master)
     job, write = JOBS[args.job]
-    df = job(spark, args.tables, state_dir=args.state) if args.job in STATEFUL else job(spark, args.tables)
+    if args.job in STREAM_RUNNERS and (args.source or args.follow):
+        state = args.state or job_folder(spark, args.job)
+        df = STREAM_RUNNERS[args.job](spark, args.tables, state, source_dir=args.source,
+                                      keep_running=args.follow)
+    elif args.job in STATEFUL:
+        df = job(spark, args.tables, state_dir=args.state)
+    else:
+        df = job(spark, args.tables)
     if write is _print_accuracy:
         write(spark, args.tables, df, args.out)
     elif args.out:
