@@ -152,6 +152,7 @@ JOBS = {
     "naive_bayes_score_all": (classifiers.naive_bayes_score_all, None),
     "classifier_model_reload": (classifiers.classifier_model_reload, None),
     "tree_holdout_predictions": (classifiers.tree_holdout_predictions, None),
+    "tree_feature_importances": (classifiers.tree_feature_importances, None),
     "kmeans_centres": (clusters.kmeans_centres, None),
     "kmeans_within_cost": (clusters.kmeans_within_cost, None),
     "kmeans_model_reload": (clusters.kmeans_model_reload, None),

@@ -217,3 +217,12 @@ def test_training_curve_never_rises(spark, data_root, scratch):
     objectives = [r.objective for r in curve]
     assert all(b <= a * (1 + 1e-9) for a, b in zip(objectives, objectives[1:]))
     assert all(r.objective == pytest.approx(r.sse + r.penalty) for r in curve)
+
+
+def test_tree_feature_importances(spark, data_root):
+    rows = K.tree_feature_importances(spark, f"{data_root}/sf0.01").collect()
+    assert [r.feature for r in rows] == K.FEATURES
+    assert all(r.importance >= 0 for r in rows)
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    assert all((r.n_splits > 0) == (r.importance > 0) or r.importance == 0 for r in rows)
+    assert sum(r.n_splits for r in rows) <= 2 ** 5 - 1

@@ -117,3 +117,12 @@ def test_keyed_table_snapshots(spark, scratch):
     # Replaying a batch (same id, same rows) changes nothing.
     table.upsert(spark.createDataFrame([(1, "v4")], "k bigint, v string"), 4)
     assert sorted(map(tuple, table.current(spark).collect())) == [(0, "v6"), (1, "v4"), (2, "v5")]
+
+
+def test_published_lowest_result_matches_final(spark, data_root, scratch, ratings_rows):
+    tables = f"{data_root}/sf0.001"
+    state = f"{scratch}/lowest"
+    write_parts(spark, f"{scratch}/src", "ratings", _shuffled_parts(ratings_rows, 3))
+    final = J.run_ratings_lowest_action_war(spark, tables, state, source_dir=f"{scratch}/src",
+                                            files_per_batch=1)
+    assert sorted(rows_of_spark(J.published_lowest_result(spark, state))) == sorted(rows_of_spark(final))
