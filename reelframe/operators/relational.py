@@ -56,7 +56,7 @@ def nest_rows(df: DataFrame, key: str, fields: Sequence[str], bag: str) -> DataF
 def cogroup(left: DataFrame, right: DataFrame, key: str,
             left_fields: Sequence[str], right_fields: Sequence[str],
             left_bag: str, right_bag: str) -> DataFrame:
-    """Pig-style COGROUP: one row per key of either side with a bag from each.
+    """Cogroup: one row per key of either side with a bag of whole rows from each.
 
     Each side is aggregated first (so a join never multiplies bag contents),
     then the two one-row-per-key results are full-outer joined.  A side with
