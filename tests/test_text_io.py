@@ -77,3 +77,23 @@ def test_train_test_split_is_disjoint_and_whole(spark):
         a = {r.k for r in train.collect()}
         b = {r.k for r in test.collect()}
         assert not a & b and len(a | b) == 1000 and 450 < len(a) < 750
+
+
+def test_cli_stream_from_landing_folder_and_drop_load(spark, data_root, scratch):
+    from reelframe.cli import main
+    from tests.tables import write_parts
+    tables = f"{data_root}/sf0.001"
+    rows = [tuple(r) for r in spark.read.parquet(f"{tables}/ratings.parquet").collect()]
+    write_parts(spark, f"{scratch}/landing", "ratings", [rows[::2], rows[1::2]])
+    out = os.path.join(scratch, "stats")
+    assert main(["ratings_stream_movie_stats", "--tables", tables, "--source", f"{scratch}/landing",
+                 "--state", f"{scratch}/state", "--out", out]) == 0
+    got = {r.movie_id: r.n_rows for r in spark.read.parquet(out).collect()}
+    want = {r.movie_id: r["count"] for r in spark.read.parquet(f"{tables}/ratings.parquet")
+            .groupBy("movie_id").count().collect()}
+    assert got == want
+    drop = os.path.join(scratch, "drop")
+    assert main(["load_raw_drop", "--tables", tables, "--out", drop]) == 0
+    lines = spark.read.parquet(f"{tables}/dat_lines.parquet").count()
+    typed = sum(spark.read.parquet(f"{drop}/{t}").count() for t in ("movies", "users", "ratings", "samples"))
+    assert typed + spark.read.parquet(f"{drop}/quarantine").count() == lines
