@@ -150,6 +150,7 @@ JOBS = {
     "naive_bayes_holdout_predictions": (classifiers.naive_bayes_holdout_predictions, None),
     "naive_bayes_confusion": (classifiers.naive_bayes_confusion, None),
     "naive_bayes_score_all": (classifiers.naive_bayes_score_all, None),
+    "naive_bayes_class_metrics": (classifiers.naive_bayes_class_metrics, None),
     "classifier_model_reload": (classifiers.classifier_model_reload, None),
     "tree_holdout_predictions": (classifiers.tree_holdout_predictions, None),
     "tree_feature_importances": (classifiers.tree_feature_importances, None),

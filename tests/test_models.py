@@ -22,6 +22,7 @@ from tests.oracle import assert_same
     (K.naive_bayes_confusion, K.NAIVE_BAYES_CONFUSION_SQL),
     (K.naive_bayes_score_all, K.NAIVE_BAYES_SCORE_ALL_SQL),
     (K.classifier_model_reload, K.CLASSIFIER_MODEL_RELOAD_SQL),
+    (K.naive_bayes_class_metrics, K.NAIVE_BAYES_CLASS_METRICS_SQL),
     (R.lookup_movie_factors, R.LOOKUP_MOVIE_FACTORS_SQL),
     (R.movie_factor_gram, R.MOVIE_FACTOR_GRAM_SQL),
 ], ids=lambda v: getattr(v, "__name__", "sql"))
