@@ -129,6 +129,8 @@ JOBS = {
     "dat_lines_stream_load": (streams.dat_lines_stream_load, None),
     "score_requests_stream_predictions": (streams.score_requests_stream_predictions, None),
     "segment_users": (catalog.segment_users, None),
+    "segment_raters_of_lowest_per_genre": (catalog.segment_raters_of_lowest_per_genre,
+                                           _lines(lambda d: S.tuple_lines(d, "genres", "user_id"))),
     "zip_pattern_users": (catalog.zip_pattern_users, None),
     "movies_with_exact_genres": (catalog.movies_with_exact_genres, None),
     "movies_with_genres_in": (catalog.movies_with_genres_in, None),

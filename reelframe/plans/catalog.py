@@ -120,6 +120,49 @@ WHERE r.movie_id IN (SELECT movie_id FROM lowest) AND r.user_id IN (SELECT user_
 """
 
 
+def segment_raters_of_lowest_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship for every exact genre string at once.
+
+    For each non-null genre string, its movie(s) with the lowest mean rating
+    (means over all raters, ties kept), and one row per rating of such a
+    movie by a segment user.  Plan: per-movie means are a partial aggregate
+    of the whole table (one row per movie); the segment's ratings are a
+    semi-join to the (filtered) users folded into per (movie, user) counts;
+    only these two small results meet the catalog.
+    """
+    ratings = T.ratings(spark, tables_dir)
+    means = (ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
+             .filter(F.col("avg_rating").isNotNull()))
+    rated = (T.movies(spark, tables_dir).filter(F.col("genres").isNotNull())
+             .select("movie_id", "genres").join(means, "movie_id"))
+    lows = rated.groupBy("genres").agg(F.min("avg_rating").alias("avg_rating"))
+    lowest = rated.join(lows, ["genres", "avg_rating"]).select("genres", "movie_id")
+    segment = segment_filter(T.users(spark, tables_dir)).select("user_id")
+    hits = (ratings.select("user_id", "movie_id").join(segment, "user_id", "left_semi")
+            .groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("_n")))
+    return (lowest.join(hits, "movie_id")
+            .select("genres", F.explode(F.array_repeat(F.col("user_id"), F.col("_n").cast("int")))
+                    .alias("user_id")))
+
+
+SEGMENT_RATERS_OF_LOWEST_PER_GENRE_SQL = """
+WITH means AS (
+  SELECT movie_id, avg(rating) AS avg_rating FROM ratings
+  GROUP BY movie_id HAVING count(rating) > 0),
+rated AS (
+  SELECT m.genres, m.movie_id, s.avg_rating FROM movies m JOIN means s ON m.movie_id = s.movie_id
+  WHERE m.genres IS NOT NULL),
+lowest AS (
+  SELECT genres, movie_id FROM rated r
+  WHERE avg_rating = (SELECT min(avg_rating) FROM rated x WHERE x.genres = r.genres)),
+segment AS (
+  SELECT user_id FROM users
+  WHERE gender = 'F' AND age > 20 AND age < 35 AND regexp_full_match(zip_code, '1.*'))
+SELECT l.genres, r.user_id FROM ratings r JOIN lowest l ON r.movie_id = l.movie_id
+WHERE r.user_id IN (SELECT user_id FROM segment)
+"""
+
+
 # ---------------------------------------------------------------- catalog
 
 def formatted_catalog(spark: SparkSession, tables_dir: str, tag: str = "<tag>") -> DataFrame:

@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 CASES = [
     (C.lowest_rated_action_war_raters, C.LOWEST_RATED_ACTION_WAR_RATERS_SQL),
     (C.segment_users, C.SEGMENT_USERS_SQL),
+    (C.segment_raters_of_lowest_per_genre, C.SEGMENT_RATERS_OF_LOWEST_PER_GENRE_SQL),
     (C.zip_pattern_users, C.ZIP_PATTERN_USERS_SQL),
     (C.formatted_catalog, C.FORMATTED_CATALOG_SQL),
     (C.movies_with_exact_genres, C.MOVIES_WITH_EXACT_GENRES_SQL),
