@@ -12,7 +12,7 @@ from reelframe.sources import tables as T
 VALID_STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
-def _checks_to_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
+def _counts_to_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
     """Turn one row of named counts into one ``(check_name, n_rows)`` row per check."""
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
     return one_row.selectExpr(f"stack({len(names)}, {pairs}) AS (check_name, n_rows)") \
@@ -47,7 +47,7 @@ def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = (flagged.select("*", repeats.select(F.struct("repeat", "rerated")).scalar().alias("_r"))
             .select("*", F.col("_r.repeat").alias("repeat"), F.col("_r.rerated").alias("rerated"))
             .drop("_r"))
-    return _checks_to_rows(both, ["total", "null_rating", "bad_rating", "null_ts", "unknown_user",
+    return _counts_to_rows(both, ["total", "null_rating", "bad_rating", "null_ts", "unknown_user",
                                   "unknown_movie", "repeat", "rerated"])
 
 
@@ -79,7 +79,7 @@ def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~F.coalesce(F.col("age").between(1, 120), F.lit(False))).alias("bad_age"),
         F.count_if(~F.coalesce(occupation_ok, F.lit(False))).alias("bad_occupation"),
         F.count_if(~F.coalesce(full_match("zip_code", "[0-9]{5}"), F.lit(False))).alias("bad_zip"))
-    return _checks_to_rows(counts, ["total", "bad_gender", "bad_age", "bad_occupation", "bad_zip"])
+    return _counts_to_rows(counts, ["total", "bad_gender", "bad_age", "bad_occupation", "bad_zip"])
 
 
 VALIDATE_USERS_SQL = """
