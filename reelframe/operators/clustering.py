@@ -4,10 +4,10 @@ Three entry points:
 
 * ``fit_lloyd`` - Lloyd's algorithm from given starting centres on dense
   ``array<double>`` features.  Each iteration is one pass over the cached
-  points: distances to all centres are column expressions (centres inlined
-  as literals, K x D values like any fitted model), and the new centres come
-  from one partial aggregate of per-dimension sums.  Deterministic: ties go
-  to the lowest centre index and an empty centre stays where it was.
+  points: the nearest centre is found per Arrow batch with NumPy (the K x D
+  centres travel with the task, like any fitted model), and the new centres
+  come from one partial aggregate of per-dimension sums.  Deterministic:
+  ties go to the lowest centre index and an empty centre stays where it was.
 * ``fit_mllib`` - ``pyspark.ml.clustering.KMeans`` (k-means|| start) when
   the start may be anything.
 * ``fit_sparse_lloyd`` - Lloyd's algorithm over sparse ``(item, dim, value)``
@@ -35,10 +35,6 @@ from reelframe.session import cut_lineage
 MAX_CENTRE_VALUES = 1_000_000
 
 
-def _literal_vector(values: Sequence[float]) -> Column:
-    return F.lit([float(v) for v in values])
-
-
 def squared_distance(features: Column, centre: Column) -> Column:
     diffs = F.zip_with(features, centre, lambda a, b: (a - b) * (a - b))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
@@ -50,17 +46,12 @@ def nearest(distances: Sequence[Column]) -> Column:
     return F.array_min(pairs)["k"].cast("int")
 
 
-def nearest_in(distances: Column) -> Column:
-    """Index of the smallest value of an array of distances; ties go to the lowest index."""
-    pairs = F.transform(distances, lambda d, i: F.struct(d.alias("d"), i.alias("k")))
-    return F.array_min(pairs)["k"].cast("int")
-
-
 class Centres:
     """A dense k-means model: one centre per cluster index.
 
-    The centres enter expressions as one nested-array literal, so the plan
-    stays small (and fast to optimise) whatever K and D are.
+    Assignment runs in Arrow batches (``nearest_column``); the centre of a
+    given cluster enters expressions as one nested-array literal, so plans
+    stay small whatever K and D are.
     """
 
     def __init__(self, centres: Sequence[Sequence[float]]):
@@ -75,10 +66,6 @@ class Centres:
     def literal(self) -> Column:
         return F.lit(self.centres).cast("array<array<double>>")
 
-    def distances(self, features: Column) -> Column:
-        """Array of squared distances from ``features`` to every centre (JVM expression)."""
-        return F.transform(self.literal(), lambda c: squared_distance(features, c))
-
     def nearest_column(self, features: Column) -> Column:
         """Index of the nearest centre, ties to the lowest index.
 
