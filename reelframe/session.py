@@ -22,7 +22,8 @@ def build_session(app_name: str = "reelframe", master: str | None = None,
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive execution stays on so that joins pick broadcast or shuffle from
-    runtime sizes and skewed partitions get split.
+    runtime sizes and skewed partitions get split; streaming state uses the
+    RocksDB store.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +36,10 @@ def build_session(app_name: str = "reelframe", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Stream state (one entry per rating pair or distinct row) kept on
+        # local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
