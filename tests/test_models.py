@@ -227,3 +227,22 @@ def test_tree_feature_importances(spark, data_root):
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
     assert all((r.n_splits > 0) == (r.importance > 0) or r.importance == 0 for r in rows)
     assert sum(r.n_splits for r in rows) <= 2 ** 5 - 1
+
+
+def test_partitioned_half_step_with_salted_heavy_keys(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    rows = R.rated_rows(spark, tables)
+    movies = spark.read.parquet(f"{tables}/movie_factors.parquet")
+    salts = RC.heavy_key_salts(rows, "movie_id", 64)
+    assert salts and max(salts.values()) > 1
+    by_movie = RC.partition_rows(rows, "movie_id", "user_id", salts, 64)
+    try:
+        got = {r.user_id: (np.array(r.factors), r.n_rows) for r in
+               RC.ridge_step_partitioned(by_movie, movies, "user_id", "movie_id", salts).collect()}
+    finally:
+        by_movie.unpersist()
+    want = {r.user_id: (np.array(r.factors), r.n_rows) for r in
+            RC.ridge_step(rows, movies, "user_id", "movie_id").collect()}
+    assert set(got) == set(want)
+    assert all(got[u][1] == want[u][1] and np.allclose(got[u][0], want[u][0], rtol=1e-9, atol=1e-12)
+               for u in want)
