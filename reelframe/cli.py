@@ -193,7 +193,8 @@ STREAM_RUNNERS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reelframe", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB",
+                        help="one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="output folder for the job's output step")
     parser.add_argument("--state", help="state folder for resumable jobs")
