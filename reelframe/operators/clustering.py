@@ -6,7 +6,7 @@ Three entry points:
   ``array<double>`` features.  Each iteration is one pass over the cached
   points: the nearest centre is found per Arrow batch with NumPy (the K x D
   centres travel with the task, like any fitted model), and the new centres
-  come from one partial aggregate of per-dimension sums.  Deterministic:
+  come from one partial aggregate (``Summarizer.sum`` of the vectors).  Deterministic:
   ties go to the lowest centre index and an empty centre stays where it was.
 * ``fit_mllib`` - ``pyspark.ml.clustering.KMeans`` (k-means|| start) when
   the start may be anything.
@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,11 +147,12 @@ def fit_lloyd(points: DataFrame, start: Sequence[Sequence[float]], max_iter: int
             assigned = centres.assign(cached, "_x", "_c")
             sums = (assigned.groupBy("_c")
                     .agg(F.count(F.lit(1)).alias("_n"),
-                         *[F.sum(F.col("_x")[j]).alias(f"_s{j}") for j in range(dim)])
+                         Summarizer.sum(array_to_vector("_x")).alias("_s"))
                     .collect())
             new = [list(c) for c in centres.centres]
             for r in sums:
-                new[r["_c"]] = [r[f"_s{j}"] / r["_n"] for j in range(dim)]
+                total = r["_s"].toArray()
+                new[r["_c"]] = [float(total[j]) / r["_n"] for j in range(dim)]
             if new == centres.centres:
                 return centres, it
             centres = Centres(new)
