@@ -36,7 +36,7 @@ def load_labeled_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_raw_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts per (file, verdict) over the whole drop."""
-    return R.verdict_counts(R.drop_verdicts(T.dat_lines(spark, tables_dir)))
+    return R.drop_counts(T.dat_lines(spark, tables_dir))
 
 
 def parse_fields_lenient(spark: SparkSession, tables_dir: str, source_file: str = "users.dat",

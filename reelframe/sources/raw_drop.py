@@ -47,16 +47,17 @@ def _f(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
-def _first_ok_wins(df: DataFrame, key: str) -> DataFrame:
+def _first_ok_wins(df: DataFrame, keys: list[str]) -> DataFrame:
     """Mark ``ok`` lines whose key already appeared on a smaller ``ok`` line_id as duplicates.
 
-    Only keyed ``ok`` lines take part in the join; rejected lines (null key)
+    ``keys`` end with ``_id``, which is null on every line the rule does not
+    apply to.  Only keyed ``ok`` lines take part in the join; the others
     bypass it, so they never pile up in the one partition null keys hash to.
     """
-    keyed = (F.col("status") == OK) & F.col(key).isNotNull()
+    keyed = (F.col("status") == OK) & F.col("_id").isNotNull()
     ok = df.filter(keyed)
-    firsts = ok.groupBy(key).agg(F.min("line_id").alias("_first"))
-    judged = ok.join(firsts, key).withColumn(
+    firsts = ok.groupBy(*keys).agg(F.min("line_id").alias("_first"))
+    judged = ok.join(firsts, keys).withColumn(
         "status", F.when(F.col("line_id") != F.col("_first"), F.lit(DUPLICATE)).otherwise(F.col("status")))
     rest = df.filter(~keyed).withColumn("_first", F.lit(None).cast("bigint"))
     return judged.unionByName(rest)
@@ -66,6 +67,77 @@ def _null_unless_ok(cols: dict[str, Column]) -> list[Column]:
     return [F.when(F.col("status") == OK, c).alias(name) for name, c in cols.items()]
 
 
+# ---- per-file rules, as expressions over the split fields ``_f``
+
+def _movie_status() -> Column:
+    return (F.when(F.size("_f") < 3, SHORT)
+            .when(~is_whole_number(_f(0)), BAD_ID)
+            .otherwise(OK))
+
+
+def _user_status() -> Column:
+    age_ok = is_whole_number(_f(2)) & _f(2).try_cast("int").isNotNull()
+    return (F.when(F.size("_f") < 5, SHORT)
+            .when(~is_whole_number(_f(0)), BAD_ID)
+            .when(~age_ok, BAD_AGE)
+            .otherwise(OK))
+
+
+def _rating_status() -> Column:
+    rating_ok = is_whole_number(_f(2)) & _f(2).try_cast("bigint").between(1, 5)
+    return (F.when(F.size("_f") < 4, SHORT)
+            .when(~(is_whole_number(_f(0)) & is_whole_number(_f(1))), BAD_ID)
+            .when(~rating_ok, BAD_RATING)
+            .when(~is_whole_number(_f(3)), BAD_TS)
+            .otherwise(OK))
+
+
+def _sample_status(n_features: int = N_SAMPLE_FEATURES) -> Column:
+    label = _f(n_features + 1)
+    label_ok = is_whole_number(label) & label.try_cast("int").isNotNull()
+    all_decimal = F.lit(True)
+    for i in range(1, n_features + 1):
+        all_decimal = all_decimal & F.coalesce(is_decimal(_f(i)), F.lit(False))
+    return (F.when(F.size("_f") < n_features + 2, SHORT)
+            .when(~is_whole_number(_f(0)), BAD_ID)
+            .when(~all_decimal, BAD_FEATURE)
+            .when(~label_ok, BAD_LABEL)
+            .otherwise(OK))
+
+
+def _typed(source_file: str, n_features: int = N_SAMPLE_FEATURES) -> dict[str, Column]:
+    """The typed fields of one file's ``ok`` lines, from ``_f``."""
+    if source_file == "movies.dat":
+        return {"movie_id": _f(0).try_cast("bigint"), "title": _f(1), "genres": _f(2)}
+    if source_file == "users.dat":
+        return {"user_id": _f(0).try_cast("bigint"), "gender": _f(1), "age": _f(2).try_cast("int"),
+                "occupation": _f(3), "zip_code": _f(4)}
+    if source_file == "ratings.dat":
+        return {"user_id": _f(0).try_cast("bigint"), "movie_id": _f(1).try_cast("bigint"),
+                "rating": _f(2).try_cast("bigint").cast("double"), "ts": _f(3).try_cast("bigint")}
+    return {"sample_id": _f(0).try_cast("bigint"),
+            "features": F.array(*[_f(i).try_cast("double") for i in range(1, n_features + 1)]),
+            "label": _f(n_features + 1).try_cast("int")}
+
+
+STATUS_RULES = {"movies.dat": _movie_status, "users.dat": _user_status,
+                "ratings.dat": _rating_status, "samples.data": _sample_status}
+SEPARATORS = {"movies.dat": FIELD_SEP, "users.dat": FIELD_SEP, "ratings.dat": FIELD_SEP,
+              "samples.data": SAMPLE_SEP}
+# The key whose first ``ok`` line wins, per file (files without one keep every line).
+DUPLICATE_KEYS = {"movies.dat": "movie_id", "users.dat": "user_id"}
+
+
+def _load_file(lines: DataFrame, source_file: str, name: str | None, dedupe: bool) -> DataFrame:
+    f = _fields(lines, name, SEPARATORS[source_file]).withColumn("status", STATUS_RULES[source_file]())
+    typed = _typed(source_file)
+    if source_file in DUPLICATE_KEYS:
+        f = f.withColumn("_id", F.when(F.col("status") == OK, _f(0).try_cast("bigint")))
+        if dedupe:
+            f = _first_ok_wins(f, ["_id"])
+    return f.select("line_id", "source_file", "line", "status", *_null_unless_ok(typed))
+
+
 def movie_lines(lines: DataFrame, source_file: str | None = "movies.dat",
                 dedupe: bool = True) -> DataFrame:
     """Verdict per movies.dat line: ``movie_id::title::genres``.
@@ -73,73 +145,25 @@ def movie_lines(lines: DataFrame, source_file: str | None = "movies.dat",
     With ``dedupe=False`` the duplicate-id rule is left for
     ``resolve_duplicates`` (used when lines arrive in pieces).
     """
-    f = _fields(lines, source_file, FIELD_SEP)
-    status = (F.when(F.size("_f") < 3, SHORT)
-              .when(~is_whole_number(_f(0)), BAD_ID)
-              .otherwise(OK))
-    f = f.withColumn("status", status).withColumn(
-        "_id", F.when(F.col("status") == OK, _f(0).cast("bigint")))
-    if dedupe:
-        f = _first_ok_wins(f, "_id")
-    return f.select("line_id", "source_file", "line", "status", *_null_unless_ok({
-        "movie_id": F.col("_id"), "title": _f(1), "genres": _f(2)}))
+    return _load_file(lines, "movies.dat", source_file, dedupe)
 
 
 def user_lines(lines: DataFrame, source_file: str | None = "users.dat",
                dedupe: bool = True) -> DataFrame:
     """Verdict per users.dat line: ``user_id::gender::age::occupation::zip_code``."""
-    f = _fields(lines, source_file, FIELD_SEP)
-    age_ok = is_whole_number(_f(2)) & _f(2).try_cast("int").isNotNull()
-    status = (F.when(F.size("_f") < 5, SHORT)
-              .when(~is_whole_number(_f(0)), BAD_ID)
-              .when(~age_ok, BAD_AGE)
-              .otherwise(OK))
-    f = f.withColumn("status", status).withColumn(
-        "_id", F.when(F.col("status") == OK, _f(0).cast("bigint")))
-    if dedupe:
-        f = _first_ok_wins(f, "_id")
-    return f.select("line_id", "source_file", "line", "status", *_null_unless_ok({
-        "user_id": F.col("_id"), "gender": _f(1), "age": _f(2).try_cast("int"),
-        "occupation": _f(3), "zip_code": _f(4)}))
+    return _load_file(lines, "users.dat", source_file, dedupe)
 
 
 def rating_lines(lines: DataFrame, source_file: str | None = "ratings.dat",
                  dedupe: bool = True) -> DataFrame:
     """Verdict per ratings.dat line: ``user_id::movie_id::rating::ts``; no duplicate rule."""
-    f = _fields(lines, source_file, FIELD_SEP)
-    stars = _f(2).try_cast("bigint")
-    rating_ok = is_whole_number(_f(2)) & stars.between(1, 5)
-    status = (F.when(F.size("_f") < 4, SHORT)
-              .when(~(is_whole_number(_f(0)) & is_whole_number(_f(1))), BAD_ID)
-              .when(~rating_ok, BAD_RATING)
-              .when(~is_whole_number(_f(3)), BAD_TS)
-              .otherwise(OK))
-    f = f.withColumn("status", status)
-    return f.select("line_id", "source_file", "line", "status", *_null_unless_ok({
-        "user_id": _f(0).try_cast("bigint"), "movie_id": _f(1).try_cast("bigint"),
-        "rating": stars.cast("double"), "ts": _f(3).try_cast("bigint")}))
+    return _load_file(lines, "ratings.dat", source_file, dedupe)
 
 
 def sample_lines(lines: DataFrame, source_file: str | None = "samples.data",
-                 dedupe: bool = True, n_features: int = N_SAMPLE_FEATURES) -> DataFrame:
+                 dedupe: bool = True) -> DataFrame:
     """Verdict per samples.data line: ``id,f1,...,f9,label``; extra fields ignored."""
-    f = _fields(lines, source_file, SAMPLE_SEP)
-    feats = [_f(i) for i in range(1, n_features + 1)]
-    label = _f(n_features + 1)
-    label_ok = is_whole_number(label) & label.try_cast("int").isNotNull()
-    all_decimal = F.lit(True)
-    for c in feats:
-        all_decimal = all_decimal & F.coalesce(is_decimal(c), F.lit(False))
-    status = (F.when(F.size("_f") < n_features + 2, SHORT)
-              .when(~is_whole_number(_f(0)), BAD_ID)
-              .when(~all_decimal, BAD_FEATURE)
-              .when(~label_ok, BAD_LABEL)
-              .otherwise(OK))
-    f = f.withColumn("status", status)
-    return f.select("line_id", "source_file", "line", "status", *_null_unless_ok({
-        "sample_id": _f(0).try_cast("bigint"),
-        "features": F.array(*[c.try_cast("double") for c in feats]),
-        "label": label.try_cast("int")}))
+    return _load_file(lines, "samples.data", source_file, dedupe)
 
 
 def typed_rows(verdicts: DataFrame, columns: list[str]) -> DataFrame:
@@ -167,36 +191,56 @@ LOADERS = {"movies.dat": movie_lines, "users.dat": user_lines, "ratings.dat": ra
            "samples.data": sample_lines}
 
 
-# The key whose first ``ok`` line wins, per file (files without one keep every line).
-DUPLICATE_KEYS = {"movies.dat": "movie_id", "users.dat": "user_id"}
+def _split_by_file(lines: DataFrame) -> DataFrame:
+    """Each line cut of trailing spaces and CRs and split by its own file's separator."""
+    cleaned = strip_trailing(F.col("line"), " \r")
+    fields = (F.when(F.col("source_file") == "samples.data", literal_split(cleaned, SAMPLE_SEP))
+              .otherwise(literal_split(cleaned, FIELD_SEP)))
+    return lines.withColumn("_f", fields)
+
 
+def _judge_all(lines: DataFrame, dedupe: bool) -> DataFrame:
+    """One pass over a whole drop: split, status by each file's rules, duplicate-id rule."""
+    f = _split_by_file(lines.select("line_id", "source_file", "line"))
+    status = F.lit(UNKNOWN_FILE)
+    for name in reversed(FILES):
+        status = F.when(F.col("source_file") == name, STATUS_RULES[name]()).otherwise(status)
+    f = f.withColumn("status", status)
+    keyed = F.col("source_file").isin(list(DUPLICATE_KEYS)) & (F.col("status") == OK)
+    f = f.withColumn("_id", F.when(keyed, _f(0).try_cast("bigint")))
+    if dedupe:
+        f = _first_ok_wins(f, ["source_file", "_id"])
+    return f
 
-def resolve_duplicates(verdicts: DataFrame, source_file: str) -> DataFrame:
-    """Apply the duplicate-id rule to verdicts made with ``dedupe=False``.
 
-    Lines are judged by line_id, not by arrival, so this gives the same
-    statuses as loading all lines at once.
+def drop_verdicts(lines: DataFrame, dedupe: bool = True, with_key: bool = False) -> DataFrame:
+    """``(source_file, line_id, line, status)`` for every line of a drop, in one scan.
+
+    Lines of other files get ``unknown_file``.  ``with_key`` adds ``key``,
+    the id the duplicate-id rule compares (null where it does not apply),
+    for callers that apply the rule later (``dedupe=False``).
     """
-    key = DUPLICATE_KEYS.get(source_file)
-    if key is None:
-        return verdicts
-    cols = [c for c in verdicts.columns]
-    typed = [c for c in TYPED_COLUMNS[source_file]]
-    out = _first_ok_wins(verdicts.withColumn("_id", F.col(key)), "_id")
-    return out.select(*[F.when(F.col("status") == OK, F.col(c)).alias(c) if c in typed else F.col(c)
-                        for c in cols])
-
-
-def drop_verdicts(lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    """``(source_file, line_id, line, status)`` for every line of a drop."""
-    parts = [LOADERS[name](lines, name, dedupe).select("source_file", "line_id", "line", "status")
-             for name in FILES]
-    unknown = (lines.filter(~F.col("source_file").isin(list(FILES)) | F.col("source_file").isNull())
-               .select("source_file", "line_id", "line", F.lit(UNKNOWN_FILE).alias("status")))
-    out = parts[0]
-    for p in parts[1:] + [unknown]:
-        out = out.unionByName(p)
-    return out
+    f = _judge_all(lines, dedupe)
+    cols = ["source_file", "line_id", "line", "status"]
+    return f.select(*cols, *([F.col("_id").alias("key")] if with_key else []))
+
+
+def _typed_table(judged: DataFrame, source_file: str) -> DataFrame:
+    typed = _typed(source_file)
+    return (judged.filter((F.col("source_file") == source_file) & (F.col("status") == OK))
+            .select("line_id", *[c.alias(n) for n, c in typed.items()]))
+
+
+def _write_judged(judged: DataFrame, out_dir: str) -> None:
+    out = out_dir.rstrip("/")
+    judged = judged.persist()
+    try:
+        for name in FILES:
+            _typed_table(judged, name).write.mode("overwrite").parquet(f"{out}/{TABLE_NAMES[name]}")
+        quarantine_rows(judged).write.mode("overwrite").partitionBy("source_file") \
+            .parquet(f"{out}/quarantine")
+    finally:
+        judged.unpersist()
 
 
 def verdict_counts(verdicts: DataFrame) -> DataFrame:
@@ -204,6 +248,34 @@ def verdict_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("source_file", "status").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def prejudged_counts(prejudged: DataFrame) -> DataFrame:
+    """Lines per (source_file, final status) from verdicts made without the duplicate rule.
+
+    ``prejudged`` holds ``source_file``, ``status`` and ``key`` (the id the
+    duplicate rule compares, null where it does not apply).  Among a file's
+    ``ok`` lines the first line of every id stays ``ok`` and the others are
+    duplicates, so the final counts are: ``ok`` = distinct ids and
+    ``duplicate`` = lines minus distinct ids.  One aggregate, no join.
+    """
+    agg = prejudged.groupBy("source_file", "status").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("key").alias("_k"))
+    keyed = (F.col("status") == OK) & F.col("source_file").isin(list(DUPLICATE_KEYS))
+    # One projection emits every output row, so no filter on the grouping
+    # keys can be pushed below the aggregate (which would re-scan the input).
+    entries = (F.when(keyed, F.array(
+                   F.struct(F.lit(OK).alias("status"), F.col("_k").alias("n_lines")),
+                   F.struct(F.lit(DUPLICATE).alias("status"), (F.col("_n") - F.col("_k")).alias("n_lines"))))
+               .otherwise(F.array(F.struct(F.col("status").alias("status"), F.col("_n").alias("n_lines")))))
+    return (agg.select("source_file", F.inline(entries))
+            .filter(F.col("n_lines") > 0)
+            .select("source_file", "status", "n_lines"))
+
+
+def drop_counts(lines: DataFrame) -> DataFrame:
+    """Lines per (source_file, status) of a whole drop: one scan and one aggregate."""
+    return prejudged_counts(drop_verdicts(lines, dedupe=False, with_key=True))
+
+
 def write_loaded_file(verdicts: DataFrame, source_file: str, table_path: str,
                       quarantine_path: str) -> None:
     """Write the typed table and the quarantine of one file.
@@ -222,29 +294,19 @@ def write_loaded_file(verdicts: DataFrame, source_file: str, table_path: str,
 
 
 def write_drop(lines: DataFrame, out_dir: str) -> None:
-    """Load all four files of a drop into ``<out_dir>/<table>`` plus one ``quarantine``."""
-    out = out_dir.rstrip("/")
-    for name in FILES:
-        verdicts = LOADERS[name](lines, name)
-        typed_rows(verdicts, ["line_id"] + TYPED_COLUMNS[name]) \
-            .write.mode("overwrite").parquet(f"{out}/{TABLE_NAMES[name]}")
-    quarantine_rows(drop_verdicts(lines)).write.mode("overwrite") \
-        .partitionBy("source_file").parquet(f"{out}/quarantine")
+    """Load all four files of a drop into ``<out_dir>/<table>`` plus one ``quarantine``.
+
+    The lines are read and judged once and cached; the duplicate-id rule and
+    all writes work from that cache.  Every write overwrites, so a rerun
+    leaves the tables unchanged.
+    """
+    judged = _judge_all(lines, False).persist()
+    try:
+        _write_judged(_first_ok_wins(judged, ["source_file", "_id"]), out_dir)
+    finally:
+        judged.unpersist()
 
 
 def write_drop_from_verdicts(verdicts: DataFrame, out_dir: str) -> None:
     """Write typed tables and one quarantine from already-resolved drop verdicts."""
-    out = out_dir.rstrip("/")
-    verdicts = verdicts.persist()
-    try:
-        for name in FILES:
-            typed = LOADERS[name](verdicts.filter(F.col("source_file") == name)
-                                  .select("line_id", "source_file", "line"), name, False)
-            final = typed.drop("status").join(
-                verdicts.select("line_id", "source_file", "status"), ["line_id", "source_file"])
-            typed_rows(final, ["line_id"] + TYPED_COLUMNS[name]) \
-                .write.mode("overwrite").parquet(f"{out}/{TABLE_NAMES[name]}")
-        quarantine_rows(verdicts).write.mode("overwrite").partitionBy("source_file") \
-            .parquet(f"{out}/quarantine")
-    finally:
-        verdicts.unpersist()
+    _write_judged(_split_by_file(verdicts.select("line_id", "source_file", "line", "status")), out_dir)
