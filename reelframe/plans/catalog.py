@@ -98,7 +98,7 @@ def lowest_rated_action_war_raters(spark: SparkSession, tables_dir: str,
              .agg(F.sum("rating").alias("_s"), F.count("rating").alias("_c"),
                   F.count(F.lit(1)).alias("_n"), F.max("_seg").alias("_seg")))
     pairs = cut_lineage(pairs)
-    means = (pairs.groupBy("movie_id").agg((F.sum("_s") / F.sum("_c")).alias("avg_rating"))
+    means = (pairs.groupBy("movie_id").agg(F.try_divide(F.sum("_s"), F.sum("_c")).alias("avg_rating"))
              .filter(F.col("avg_rating").isNotNull()))
     lowest = rows_at_min(means, "avg_rating", materialise=False).select("movie_id")
     hits = pairs.filter(F.col("_seg")).join(lowest, "movie_id", "left_semi")
@@ -352,7 +352,7 @@ def genre_string_rating_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return joined.groupBy("genres").agg(
         F.sum("n").alias("n_rows"),
         F.count_distinct("movie_id").alias("n_movies"),
-        (F.sum("s") / F.sum("n_rated")).alias("avg_rating"))
+        F.try_divide(F.sum("s"), F.sum("n_rated")).alias("avg_rating"))
 
 
 GENRE_STRING_RATING_SUMMARY_SQL = """
