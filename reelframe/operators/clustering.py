@@ -90,13 +90,14 @@ class Centres:
         return F.element_at(self.literal(), cluster + 1)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Save the centres under ``<path>/centres`` (which must not exist yet)."""
         rows = [(i, c) for i, c in enumerate(self.centres)]
         spark.createDataFrame(rows, "cluster int, centre array<double>").coalesce(1) \
-            .write.mode("overwrite").parquet(path)
+            .write.mode("errorifexists").parquet(f"{path.rstrip('/')}/centres")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Centres":
-        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["cluster"])
+        rows = sorted(spark.read.parquet(f"{path.rstrip('/')}/centres").collect(), key=lambda r: r["cluster"])
         return cls([r["centre"] for r in rows])
 
 

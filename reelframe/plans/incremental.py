@@ -7,7 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.session import job_folder, list_dirs
+from reelframe.session import job_folder, list_subfolders
+from reelframe.sources.folders import finished_attempt, write_attempt
 from reelframe.sources import tables as T
 
 STATS_SCHEMA = "movie_id bigint, n_rows bigint, n_rated bigint, sum_rating double"
@@ -55,11 +56,11 @@ def merge_batch(current: DataFrame, rows: DataFrame) -> DataFrame:
 class StatsTable:
     """Versioned per-movie statistics; the version folders are the ledger of applied batches.
 
-    Merging batch ``b`` writes version ``k`` to ``stats/<k>_<b>``; Spark
-    marks the folder finished (``_SUCCESS``) only after every file is in
-    place, so a finished folder both holds the table and records that ``b``
-    is applied.  A stop mid-write leaves an unfinished folder that the next
-    run ignores and rewrites.
+    Merging batch ``b`` writes version ``k`` as an attempt under
+    ``stats/<k>_<b>``; Spark marks an attempt finished (``_SUCCESS``) only
+    after every file is in place, so a finished attempt both holds the table
+    and records that ``b`` is applied.  A stop mid-write leaves an
+    unfinished attempt that the next run ignores, writing a new one beside it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,11 +68,13 @@ class StatsTable:
         self.root = root.rstrip("/")
         self.applied = self._read_ledger()
 
-    def _read_ledger(self) -> list[tuple[int, str]]:
+    def _read_ledger(self) -> list[tuple[int, str, str]]:
         out = []
-        for name in list_dirs(self.spark, f"{self.root}/stats"):
-            version, _, batch = name.partition("_")
-            out.append((int(version), batch))
+        for name in list_subfolders(self.spark, f"{self.root}/stats"):
+            attempt = finished_attempt(self.spark, f"{self.root}/stats/{name}")
+            if attempt is not None:
+                version, _, batch = name.partition("_")
+                out.append((int(version), batch, attempt))
         return sorted(out)
 
     def _folder(self, version: int, batch: str) -> str:
@@ -80,16 +83,16 @@ class StatsTable:
     def current(self) -> DataFrame:
         if not self.applied:
             return self.spark.createDataFrame([], STATS_SCHEMA)
-        return self.spark.read.schema(STATS_SCHEMA).parquet(self._folder(*self.applied[-1]))
+        return self.spark.read.schema(STATS_SCHEMA).parquet(self.applied[-1][2])
 
     def apply(self, batch: str, rows: DataFrame) -> bool:
         """Merge one batch unless it is already applied; True if it was applied."""
-        if batch in {b for _, b in self.applied}:
+        if batch in {b for _, b, _ in self.applied}:
             return False
         version = (self.applied[-1][0] + 1) if self.applied else 1
-        merge_batch(self.current(), rows).coalesce(self._files()) \
-            .write.mode("overwrite").parquet(self._folder(version, batch))
-        self.applied.append((version, batch))
+        merged = merge_batch(self.current(), rows).coalesce(self._files())
+        path = write_attempt(merged, self._folder(version, batch))
+        self.applied.append((version, batch, path))
         return True
 
     def _files(self) -> int:

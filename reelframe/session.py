@@ -109,3 +109,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
         if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             names.append(status.getPath().getName())
     return sorted(names)
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of all sub-folders of ``path`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

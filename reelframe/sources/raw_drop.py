@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions import is_decimal, is_whole_number, literal_split, strip_trailing
+from reelframe.sources.folders import write_once
 
 FIELD_SEP = "::"
 SAMPLE_SEP = ","
@@ -236,9 +237,8 @@ def _write_judged(judged: DataFrame, out_dir: str) -> None:
     judged = judged.persist()
     try:
         for name in FILES:
-            _typed_table(judged, name).write.mode("overwrite").parquet(f"{out}/{TABLE_NAMES[name]}")
-        quarantine_rows(judged).write.mode("overwrite").partitionBy("source_file") \
-            .parquet(f"{out}/quarantine")
+            write_once(_typed_table(judged, name), f"{out}/{TABLE_NAMES[name]}")
+        write_once(quarantine_rows(judged), f"{out}/quarantine", partition_by=["source_file"])
     finally:
         judged.unpersist()
 
@@ -280,15 +280,14 @@ def write_loaded_file(verdicts: DataFrame, source_file: str, table_path: str,
                       quarantine_path: str) -> None:
     """Write the typed table and the quarantine of one file.
 
-    Both writes overwrite, and verdicts depend only on the lines, so a rerun
-    on the same lines leaves both tables unchanged and a rerun after a stop
-    neither loses nor doubles lines.
+    Both are write-once (``sources.folders.write_once``): a rerun finds the
+    finished tables and leaves them unchanged, and since verdicts depend only
+    on the lines, nothing is lost or doubled.
     """
     verdicts = verdicts.persist()
     try:
-        typed_rows(verdicts, ["line_id"] + TYPED_COLUMNS[source_file]) \
-            .write.mode("overwrite").parquet(table_path)
-        quarantine_rows(verdicts).write.mode("overwrite").parquet(quarantine_path)
+        write_once(typed_rows(verdicts, ["line_id"] + TYPED_COLUMNS[source_file]), table_path)
+        write_once(quarantine_rows(verdicts), quarantine_path)
     finally:
         verdicts.unpersist()
 
@@ -297,7 +296,7 @@ def write_drop(lines: DataFrame, out_dir: str) -> None:
     """Load all four files of a drop into ``<out_dir>/<table>`` plus one ``quarantine``.
 
     The lines are read and judged once and cached; the duplicate-id rule and
-    all writes work from that cache.  Every write overwrites, so a rerun
+    all writes work from that cache.  Every write is write-once, so a rerun
     leaves the tables unchanged.
     """
     judged = _judge_all(lines, False).persist()
