@@ -97,3 +97,26 @@ def test_cli_stream_from_landing_folder_and_drop_load(spark, data_root, scratch)
     lines = spark.read.parquet(f"{tables}/dat_lines.parquet").count()
     typed = sum(spark.read.parquet(f"{drop}/{t}").count() for t in ("movies", "users", "ratings", "samples"))
     assert typed + spark.read.parquet(f"{drop}/quarantine").count() == lines
+
+
+def test_write_once_never_replaces(spark, scratch):
+    import pytest as _pytest
+
+    from reelframe.sources.folders import finished_attempt, write_attempt, write_once
+    first = spark.createDataFrame([(1,)], "x long")
+    second = spark.createDataFrame([(2,)], "x long")
+    out = os.path.join(scratch, "out")
+    assert write_once(first, out) is True
+    assert write_once(second, out) is False
+    assert [r.x for r in spark.read.parquet(out).collect()] == [1]
+    partial = os.path.join(scratch, "partial")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-0.parquet"), "w") as fh:
+        fh.write("left by a stopped run")  # made-up leftover file for the test
+    with _pytest.raises(FileExistsError):
+        write_once(first, partial)
+    assert os.path.exists(os.path.join(partial, "part-0.parquet"))
+    state = os.path.join(scratch, "state")
+    a = write_attempt(first, state)
+    b = write_attempt(first, state)
+    assert a != b and finished_attempt(spark, state) in (a, b)
