@@ -9,7 +9,6 @@ sample and applied to every byte of every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 #: Documents a language that the network learns from, and characters from each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 600
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1000, 500
 #: What a text without any letter gets.
 UNDETERMINED = "und"
 
@@ -160,35 +159,34 @@ def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
-def identify_language(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """Language and probability for every row of ``docs``: id, language, score.
+def language_of(text: Column, network: ByteNetwork) -> Column:
+    """Language and score (0 to 1) of each text, as a struct.
 
     Texts that are null or have no letter, and all texts if the network knows
     no language, get ``und`` and score 0.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    schema = StructType().add("id", source.schema["id"].dataType).add("language", "string").add("score", "double")
     names = np.array([*network.languages, UNDETERMINED], object)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                data, offsets = text_bytes(part.column("text"))
-                known = _has_letter(data, offsets) & bool(network.languages)
-                windows, doc, lengths = cut_windows(data, offsets)
-                total = np.zeros((part.num_rows, len(names) - 1))
-                for at in range(0, len(windows) if network.languages else 0, 128):
-                    scores = network.logits(windows[at:at + 128]) * lengths[at:at + 128, None]
-                    np.add.at(total, doc[at:at + 128], scores)
-                total /= np.maximum(np.diff(offsets), 1)[:, None]
-                chance = np.exp(total - total.max(axis=1, keepdims=True, initial=-1e9))
-                best = np.where(known, total.argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
-                score = np.where(known, 1 / np.maximum(chance.sum(axis=1), 1), 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(names[best], pa.string()), pa.array(score)], names=schema.names)
-
-    return source.mapInArrow(predict, schema).withColumnRenamed("id", id_col)
+    def predict(part: pa.RecordBatch) -> pa.StructArray:
+        data, offsets = text_bytes(part.column("text"))
+        known = _has_letter(data, offsets) & bool(network.languages)
+        windows, doc, lengths = cut_windows(data, offsets)
+        total = np.zeros((part.num_rows, len(names) - 1))
+        for at in range(0, len(windows) if network.languages else 0, 128):
+            scores = network.logits(windows[at:at + 128]) * lengths[at:at + 128, None]
+            np.add.at(total, doc[at:at + 128], scores)
+        total /= np.maximum(np.diff(offsets), 1)[:, None]
+        chance = np.exp(total - total.max(axis=1, keepdims=True, initial=-1e9))
+        best = np.where(known, total.argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
+        score = np.where(known, 1 / np.maximum(chance.sum(axis=1), 1), 0.0)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["language", "score"])
+
+    @F.arrow_udf(StructType().add("language", "string").add("score", "double"))
+    def identify(texts: pa.Array) -> pa.Array:
+        parts = [predict(part) for part in slices(pa.record_batch({"text": texts}), "text")]
+        return pa.concat_arrays(parts) if parts else predict(pa.record_batch({"text": texts}))
+
+    return identify(text)
 
 
 def held_out(id_column: Column) -> Column:
@@ -200,5 +198,6 @@ def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, after training on four fifths of them."""
     docs = documents(spark, tables_dir)
     network = train_on(docs.where(~held_out(docs["doc_id"])))
-    return identify_language(docs, network).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+    return (docs.select("doc_id", language_of(docs["text"], network).alias("found"))
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                    F.col("found.language").alias("lang_pred"), "found.score"))
