@@ -146,3 +146,12 @@ def test_final_days_are_emitted_once(spark, data_root, scratch, ratings_rows):
     newest = max(current)
     import datetime
     assert all(f[0] < newest - datetime.timedelta(days=59) for f in final)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch, data_root):
+    ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet")
+    ratings.repartition(3).write.parquet(f"{scratch}/tables/ratings.parquet")
+    as_folder = J.run_ratings_movie_stats(spark, f"{scratch}/tables", f"{scratch}/state-folder")
+    as_file = J.run_ratings_movie_stats(spark, f"{data_root}/sf0.001", f"{scratch}/state-file")
+    assert as_folder.count() == ratings.select("movie_id").distinct().count()
+    assert sorted(as_folder.collect()) == sorted(as_file.collect())
