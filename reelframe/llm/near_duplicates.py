@@ -12,7 +12,8 @@ survives all batches is confirmed on the full sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ BAND_ROWS, MISS = 10, 1e-5
 #: Minimum hashes compared at a time, and how unlikely a match must be to be given up.
 BATCH, GIVE_UP = 50, 1e-7
 
+#: Members of a bucket whose pairs are listed; larger buckets are compared in blocks of so many.
+PAIRED_MEMBERS, BLOCK_MEMBERS = 16, 256
+
 _FOLD = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -116,6 +120,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     percent = round(similarity * 10_000)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
+    def identity(shingles: np.ndarray) -> tuple[int, bytes]:
+        return len(shingles), np.array([shingles.sum(), (shingles * (shingles >> np.uint64(7))).sum()],
+                                       np.uint64).tobytes()
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                n, digest = zip(*map(identity, shingle_sets(part.column("text"), width)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n, pa.int64()),
+                                                  pa.array(digest, pa.binary())], names=["id", "n_shingles", "digest"])
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -124,62 +139,123 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     least = signature(shingles, factors)
                     keys = span_hashes(least.astype(np.uint64) + np.uint64(1), np.arange(bands) * band_rows,
                                        np.arange(1, bands + 1) * band_rows, 5) + np.arange(bands, dtype=np.uint64)
-                    digest = np.array([shingles.sum(), (shingles * (shingles >> np.uint64(7))).sum()], np.uint64)
-                    rows.append((len(shingles), digest.tobytes(), keys.view(np.int64), least.astype(np.uint8).tobytes()))
+                    rows.append((*identity(shingles), keys.view(np.int64), least.astype(np.uint8).tobytes()))
                 n, digest, keys, least = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
                      pa.array(keys, pa.list_(pa.int64())), pa.array(least, pa.binary())],
                     names=["id", "n_shingles", "digest", "bands", "signature"])
 
-    sketches = cut_lineage(texts.mapInArrow(
-        sketch, "id long, n_shingles long, digest binary, bands array<long>, signature binary"))
     # Equal sets are one node, named by their smallest id.
-    sets = cut_lineage(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("digest", "n_shingles")
+    sketches = texts.where("id IS NOT NULL").mapInArrow(
+        sketch, "id long, n_shingles long, digest binary, bands array<long>, signature binary")
+    sets = cut_lineage(sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
                        .agg(F.min_by(F.struct("id", "bands", "signature"), "id").alias("first"))
                        .select("digest", "n_shingles", "first.*"))
     filled = sets.select(F.explode("bands").alias("band"), "id")
     shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     buckets = cut_lineage(filled.join(shared, "band").select("band", "id", "centre"))
+    candidates = buckets.select("id").distinct()
+    shingles = cut_lineage(texts.join(candidates, "id").mapInArrow(_full_sets(width), "id long, shingles binary"))
+    needed = least_matches(len(factors), similarity)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return confirm(pairs, sets, texts, width, percent, least_matches(len(factors), similarity))
-
-    links = cut_lineage(confirmed(buckets.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
-                                  .distinct()))
-    groups = components(links)
-    # What is left: members of one bucket in different groups, but for pairs that were compared.
-    placed = (buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("band"), "band")
-    left, right = placed.select("band", F.col("id").alias("a"), F.col("component").alias("ca"), "centre"), placed.select(
-        "band", F.col("id").alias("b"), F.col("component").alias("cb"))
-    rest = left.join(right, "band").where("a > b AND ca != cb AND b != centre").select("a", "b").distinct()
-    links = links.union(cut_lineage(confirmed(rest)))
+        return cut_lineage(confirm(pairs.distinct(), sets, shingles, percent, needed))
+
+    links = confirmed(buckets.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    for turn in count(1):
+        # Members outside their bucket's first group meet another member of that group, drawn anew each turn.
+        groups = components(links)
+        placed = cut_lineage(buckets.join(groups, "id", "left")
+                             .withColumn("component", F.coalesce("component", "id")))
+        drawn = F.struct("component", F.xxhash64("id", F.lit(turn)).alias("draw"), "id")
+        split = (placed.groupBy("band").agg(F.min(drawn).alias("low"), F.max("component").alias("high"))
+                 .where("low.component < high").select("band", "low"))
+        placed = placed.join(split, "band")
+        found = confirmed(placed.where("component != low.component")
+                          .select(F.col("id").alias("a"), F.col("low.id").alias("b")))
+        if found.isEmpty():
+            break
+        links = links.union(found)
+    # What is still apart is compared member by member, so that no link between groups is lost.
+    sized = placed.join(placed.groupBy("band").agg(F.count("*").alias("members")), "band")
+    few = sized.where(F.col("members") <= PAIRED_MEMBERS)
+    left = few.select("band", F.col("id").alias("a"), F.col("component").alias("ca"))
+    right = few.select("band", F.col("id").alias("b"), F.col("component").alias("cb"))
+    pairs = left.join(right, "band").where("a > b AND ca != cb").select("a", "b")
+    many = sized.where(F.col("members") > PAIRED_MEMBERS).join(sets.select("id", "signature"), "id")
+    links = links.union(confirmed(pairs.union(compare_in_blocks(many, needed))))
     groups = components(links)
 
     nodes = (sets.select("digest", "n_shingles", F.col("id").alias("node"))
              .join(groups, F.col("node") == F.col("id"), "left")
              .select("digest", "n_shingles", F.coalesce("component", "node").alias("component")))
     own = F.coalesce("component", "id")
-    return (sketches.select("id", "n_shingles", "digest").join(nodes, ["digest", "n_shingles"], "left")
+    return (texts.mapInArrow(sizes, "id long, n_shingles long, digest binary").join(nodes, ["digest", "n_shingles"], "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), own).alias("component_id"),
                     (F.col("id").isNull() | (F.col("id") == own)).alias("kept")))
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int,
-            needed: np.ndarray) -> DataFrame:
+def in_play_after_batches(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Which rows of two signature matrices stay similar enough through all batches."""
+    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
+    for batch, least in enumerate(needed):
+        at = slice(batch * BATCH, (batch + 1) * BATCH)
+        matches[alive] += (a[alive, at] == b[alive, at]).sum(axis=1)
+        alive = alive[matches[alive] >= least]
+    return alive
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1) if values else np.zeros((0, 1), np.uint8)
+
+
+def compare_in_blocks(members: DataFrame, needed: np.ndarray) -> DataFrame:
+    """Pairs (a, b) from different components of large buckets that stay in play.
+
+    ``members`` has band, id, component, signature and the bucket's number of
+    members.  A bucket is dealt into blocks; each task compares two blocks and
+    returns only the pairs that survive the signature batches.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
+    dealt = (members.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", "id", "component", "signature"))
+
+    def compare(key, table):
+        own, ids, component = (table.column(c).to_numpy() for c in ("own", "id", "component"))
+        signatures, low, high = _signatures(table.column("signature")), key[1].as_py(), key[2].as_py()
+        found = []
+        right = np.flatnonzero(own == high)
+        for i in np.flatnonzero(own == low):
+            against = right[(component[right] != component[i]) & ((ids[right] < ids[i]) | (low != high))]
+            kept = against[in_play_after_batches(np.broadcast_to(signatures[i], (len(against), signatures.shape[1])),
+                                                 signatures[against], needed)]
+            found.append(np.stack([np.maximum(ids[kept], ids[i]), np.minimum(ids[kept], ids[i])]))
+        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = [x.tobytes() for x in shingle_sets(part.column("text"), width)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
+
+    return full
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int, needed: np.ndarray) -> DataFrame:
     """The ``pairs`` (a, b) that are similar enough, by signature batches and then on full sets."""
     @F.arrow_udf(BooleanType())
     def in_play(left: pa.Array, right: pa.Array) -> pa.Array:
-        size = len(needed) * BATCH
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1)[:, :size] for x in (left, right))
-        alive = np.arange(len(a))
-        matches = np.zeros(len(a), np.int64)
-        for batch, least in enumerate(needed):
-            at = slice(batch * BATCH, (batch + 1) * BATCH)
-            matches[alive] += (a[alive, at] == b[alive, at]).sum(axis=1)
-            alive = alive[matches[alive] >= least]
+        a, b = _signatures(left), _signatures(right)
+        alive = in_play_after_batches(a, b, needed)
         found = np.zeros(len(a), bool)
         found[alive] = True
         return pa.array(found)
@@ -194,18 +270,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, per
             found.append(10_000 * shared >= percent * (len(both) - shared))
         return pa.array(found, pa.bool_())
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = [x.tobytes() for x in shingle_sets(part.column("text"), width)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
-
     signatures = sets.select("id", "signature")
-    survivors = cut_lineage(
-        pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
-        .where(in_play("left", "right")).select("a", "b"))
-    wanted = survivors.select(F.col("a").alias("id")).union(survivors.select("b")).distinct()
-    shingles = cut_lineage(texts.join(wanted, "id").mapInArrow(full, "id long, shingles binary"))
+    survivors = (pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
+                 .where(in_play("left", "right")).select("a", "b"))
     return (survivors.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
             .where(similar("left", "right")).select("a", "b").distinct())
 
