@@ -30,8 +30,9 @@ BAND_ROWS, MISS = 10, 1e-5
 #: Minimum hashes compared at a time, and how unlikely a match must be to be given up.
 BATCH, GIVE_UP = 50, 1e-7
 
-#: Members of a bucket whose pairs are listed; larger buckets are compared in blocks of so many.
-PAIRED_MEMBERS, BLOCK_MEMBERS = 16, 256
+#: Members of a bucket whose pairs are listed; larger buckets are compared in blocks
+#: of about so many members and shingles.
+PAIRED_MEMBERS, BLOCK_MEMBERS, BLOCK_SHINGLES = 16, 1024, 1 << 21
 
 _FOLD = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -137,9 +138,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 rows = []
                 for shingles in shingle_sets(part.column("text"), width):
                     least = signature(shingles, factors)
+                    least = least.astype(np.uint8)
                     keys = span_hashes(least.astype(np.uint64) + np.uint64(1), np.arange(bands) * band_rows,
                                        np.arange(1, bands + 1) * band_rows, 5) + np.arange(bands, dtype=np.uint64)
-                    rows.append((*identity(shingles), keys.view(np.int64), least.astype(np.uint8).tobytes()))
+                    rows.append((*identity(shingles), keys.view(np.int64), least.tobytes()))
                 n, digest, keys, least = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
@@ -152,9 +154,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = cut_lineage(sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
                        .agg(F.min_by(F.struct("id", "bands", "signature"), "id").alias("first"))
                        .select("digest", "n_shingles", "first.*"))
-    filled = sets.select(F.explode("bands").alias("band"), "id")
+    filled = sets.select(F.posexplode("bands").alias("number", "band"), "id", "n_shingles")
     shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = cut_lineage(filled.join(shared, "band").select("band", "id", "centre"))
+    buckets = cut_lineage(filled.join(shared, "band").select("band", "number", "id", "n_shingles", "centre"))
     candidates = buckets.select("id").distinct()
     shingles = cut_lineage(texts.join(candidates, "id").mapInArrow(_full_sets(width), "id long, shingles binary"))
     needed = least_matches(len(factors), similarity)
@@ -178,13 +180,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         links = links.union(found)
     # What is still apart is compared member by member, so that no link between groups is lost.
-    sized = placed.join(placed.groupBy("band").agg(F.count("*").alias("members")), "band")
+    sized = placed.join(placed.groupBy("band").agg(F.count("*").alias("members"),
+                                                   F.sum("n_shingles").alias("shingles of all")), "band")
     few = sized.where(F.col("members") <= PAIRED_MEMBERS)
     left = few.select("band", F.col("id").alias("a"), F.col("component").alias("ca"))
     right = few.select("band", F.col("id").alias("b"), F.col("component").alias("cb"))
     pairs = left.join(right, "band").where("a > b AND ca != cb").select("a", "b")
-    many = sized.where(F.col("members") > PAIRED_MEMBERS).join(sets.select("id", "signature"), "id")
-    links = links.union(confirmed(pairs.union(compare_in_blocks(many, needed))))
+    many = (sized.where(F.col("members") > PAIRED_MEMBERS)
+            .withColumn("blocks", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS,
+                                                    F.col("shingles of all") / BLOCK_SHINGLES)))
+            .join(sets.select("id", "signature"), "id").join(shingles, "id"))
+    links = links.union(confirmed(pairs)).union(cut_lineage(compare_in_blocks(many, percent, needed, band_rows)))
     groups = components(links)
 
     nodes = (sets.select("digest", "n_shingles", F.col("id").alias("node"))
@@ -196,14 +202,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     (F.col("id").isNull() | (F.col("id") == own)).alias("kept")))
 
 
-def in_play_after_batches(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """Which rows of two signature matrices stay similar enough through all batches."""
-    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
+def in_play_after_batches(a: np.ndarray, b: np.ndarray, needed: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which of the given rows of two signature matrices stay similar enough through all batches."""
+    matches = np.zeros(len(rows), np.int64)
     for batch, least in enumerate(needed):
         at = slice(batch * BATCH, (batch + 1) * BATCH)
-        matches[alive] += (a[alive, at] == b[alive, at]).sum(axis=1)
-        alive = alive[matches[alive] >= least]
-    return alive
+        matches += np.count_nonzero(a[rows, at] == b[rows, at], axis=1)
+        alive = matches >= least
+        rows, matches = rows[alive], matches[alive]
+    return rows
 
 
 def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -211,29 +218,39 @@ def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1) if values else np.zeros((0, 1), np.uint8)
 
 
-def compare_in_blocks(members: DataFrame, needed: np.ndarray) -> DataFrame:
-    """Pairs (a, b) from different components of large buckets that stay in play.
+def compare_in_blocks(members: DataFrame, percent: int, needed: np.ndarray, band_rows: int) -> DataFrame:
+    """Links (a, b) between different components of large buckets, confirmed on full sets.
 
-    ``members`` has band, id, component, signature and the bucket's number of
-    members.  A bucket is dealt into blocks; each task compares two blocks and
-    returns only the pairs that survive the signature batches.
+    ``members`` has band, its number, id, component, signature, shingles and
+    the bucket's number of blocks.  A bucket is dealt into blocks; each task
+    compares two blocks.  A pair that shares several bands is confirmed in the
+    first of them only.
     """
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
-    dealt = (members.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = (members.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "id", "component", "signature"))
+                     "number", "own", "id", "component", "signature", "shingles"))
 
     def compare(key, table):
+        low, high, number = key[1].as_py(), key[2].as_py(), table.column("number")[0].as_py()
         own, ids, component = (table.column(c).to_numpy() for c in ("own", "id", "component"))
-        signatures, low, high = _signatures(table.column("signature")), key[1].as_py(), key[2].as_py()
-        found = []
+        signatures = _signatures(table.column("signature"))
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        sizes, found = np.array([len(x) for x in sets]), []
         right = np.flatnonzero(own == high)
         for i in np.flatnonzero(own == low):
             against = right[(component[right] != component[i]) & ((ids[right] < ids[i]) | (low != high))]
-            kept = against[in_play_after_batches(np.broadcast_to(signatures[i], (len(against), signatures.shape[1])),
-                                                 signatures[against], needed)]
-            found.append(np.stack([np.maximum(ids[kept], ids[i]), np.minimum(ids[kept], ids[i])]))
+            least, most = np.minimum(sizes[against], sizes[i]), np.maximum(sizes[against], sizes[i])
+            against = against[10_000 * least >= percent * most]
+            kept = in_play_after_batches(np.broadcast_to(signatures[i], signatures.shape), signatures, needed, against)
+            equal = (signatures[kept] == signatures[i]).reshape(len(kept), signatures.shape[1] // band_rows, band_rows)
+            kept = kept[equal.all(axis=2).argmax(axis=1) == number]
+            if len(kept):
+                values = np.concatenate([sets[k] for k in kept])
+                hit = sets[i][np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)] == values
+                shared = np.add.reduceat(hit, np.cumsum(sizes[kept]) - sizes[kept], dtype=np.int64)
+                kept = kept[10_000 * shared >= percent * (sizes[i] + sizes[kept] - shared)]
+                found.append(np.stack([np.maximum(ids[kept], ids[i]), np.minimum(ids[kept], ids[i])]))
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -255,7 +272,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int
     @F.arrow_udf(BooleanType())
     def in_play(left: pa.Array, right: pa.Array) -> pa.Array:
         a, b = _signatures(left), _signatures(right)
-        alive = in_play_after_batches(a, b, needed)
+        alive = in_play_after_batches(a, b, needed, np.arange(len(a)))
         found = np.zeros(len(a), bool)
         found[alive] = True
         return pa.array(found)
