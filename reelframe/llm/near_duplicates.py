@@ -138,25 +138,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 rows = []
                 for shingles in shingle_sets(part.column("text"), width):
                     least = signature(shingles, factors)
-                    least = least.astype(np.uint8)
-                    keys = span_hashes(least.astype(np.uint64) + np.uint64(1), np.arange(bands) * band_rows,
-                                       np.arange(1, bands + 1) * band_rows, 5) + np.arange(bands, dtype=np.uint64)
-                    rows.append((*identity(shingles), keys.view(np.int64), least.tobytes()))
-                n, digest, keys, least = zip(*rows)
+                    rows.append((*identity(shingles), least.astype(np.uint8).tobytes()))
+                n, digest, least = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(least, pa.binary())],
-                    names=["id", "n_shingles", "digest", "bands", "signature"])
+                     pa.array(least, pa.binary())], names=["id", "n_shingles", "digest", "signature"])
 
     # Equal sets are one node, named by their smallest id.
     sketches = texts.where("id IS NOT NULL").mapInArrow(
-        sketch, "id long, n_shingles long, digest binary, bands array<long>, signature binary")
+        sketch, "id long, n_shingles long, digest binary, signature binary")
     sets = cut_lineage(sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
-                       .agg(F.min_by(F.struct("id", "bands", "signature"), "id").alias("first"))
+                       .agg(F.min_by(F.struct("id", "signature"), "id").alias("first"))
                        .select("digest", "n_shingles", "first.*"))
-    filled = sets.select(F.posexplode("bands").alias("number", "band"), "id", "n_shingles")
+    bands_of = F.expr(f"transform(sequence(0, {bands - 1}), i -> "
+                      f"xxhash64(i, substring(signature, i * {band_rows} + 1, {band_rows})))")
+    filled = sets.select(F.explode(bands_of).alias("band"), "id")
     shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = cut_lineage(filled.join(shared, "band").select("band", "number", "id", "n_shingles", "centre"))
+    buckets = cut_lineage(filled.join(shared, "band").select("band", "id", "centre"))
     candidates = buckets.select("id").distinct()
     shingles = cut_lineage(texts.join(candidates, "id").mapInArrow(_full_sets(width), "id long, shingles binary"))
     needed = least_matches(len(factors), similarity)
@@ -180,6 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         links = links.union(found)
     # What is still apart is compared member by member, so that no link between groups is lost.
+    placed = placed.join(sets.select("id", "n_shingles"), "id")
     sized = placed.join(placed.groupBy("band").agg(F.count("*").alias("members"),
                                                    F.sum("n_shingles").alias("shingles of all")), "band")
     few = sized.where(F.col("members") <= PAIRED_MEMBERS)
@@ -189,7 +188,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     many = (sized.where(F.col("members") > PAIRED_MEMBERS)
             .withColumn("blocks", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS,
                                                     F.col("shingles of all") / BLOCK_SHINGLES)))
-            .join(sets.select("id", "signature"), "id").join(shingles, "id"))
+            .join(sets.select("id", "signature"), "id").join(shingles, "id")
+            .withColumn("number", F.array_position(bands_of, F.col("band")) - 1))
     links = links.union(confirmed(pairs)).union(cut_lineage(compare_in_blocks(many, percent, needed, band_rows)))
     groups = components(links)
 
