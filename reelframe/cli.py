@@ -22,7 +22,7 @@ from reelframe.sources import raw_drop as R
 from reelframe.sources import sinks as S
 from reelframe.sources import tables as T
 from reelframe.sources import text
-from reelframe.sources.folders import write_once
+from reelframe.sources.folders import write_new
 from reelframe.streaming import jobs as streams
 
 
@@ -37,7 +37,7 @@ def _table(keys=None):
         if keys:
             S.write_keyed(df, out, keys)
         else:
-            write_once(df, out)
+            write_new(df, out)
     return write
 
 
@@ -58,19 +58,19 @@ def _drop(spark, tables, df, out):
 
 
 def _vectors_with_quarantine(spark, tables, df, out):
-    write_once(df, f"{out}/vectors")
-    write_once(text.rejected_item_vectors(T.vector_lines(spark, tables)), f"{out}/quarantine")
+    write_new(df, f"{out}/vectors")
+    write_new(text.rejected_item_vectors(T.vector_lines(spark, tables)), f"{out}/quarantine")
 
 
 def _cluster_report(spark, tables, df, out):
     S.write_lines(clusters.report_line(df), f"{out}/report")
-    write_once(text.rejected_item_vectors(T.vector_lines(spark, tables)), f"{out}/quarantine")
+    write_new(text.rejected_item_vectors(T.vector_lines(spark, tables)), f"{out}/quarantine")
 
 
 def _naive_bayes_model(spark, tables, df, out):
     data = classifiers.split_specimens(spark, tables)
     CL.fit_naive_bayes(data.filter("is_train"), classifiers.FEATURES).save(f"{out}/model")
-    write_once(df, f"{out}/parameters")
+    write_new(df, f"{out}/parameters")
 
 
 def _factors(spark, tables, df, out):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions import is_decimal, is_whole_number, literal_split, strip_trailing
-from reelframe.sources.folders import write_once
+from reelframe.sources.folders import add_rows
 
 FIELD_SEP = "::"
 SAMPLE_SEP = ","
@@ -237,8 +237,8 @@ def _write_judged(judged: DataFrame, out_dir: str) -> None:
     judged = judged.persist()
     try:
         for name in FILES:
-            write_once(_typed_table(judged, name), f"{out}/{TABLE_NAMES[name]}")
-        write_once(quarantine_rows(judged), f"{out}/quarantine", partition_by=["source_file"])
+            add_rows(_typed_table(judged, name), f"{out}/{TABLE_NAMES[name]}")
+        add_rows(quarantine_rows(judged), f"{out}/quarantine", partition_by=["source_file"])
     finally:
         judged.unpersist()
 
@@ -280,14 +280,13 @@ def write_loaded_file(verdicts: DataFrame, source_file: str, table_path: str,
                       quarantine_path: str) -> None:
     """Write the typed table and the quarantine of one file.
 
-    Both are write-once (``sources.folders.write_once``): a rerun finds the
-    finished tables and leaves them unchanged, and since verdicts depend only
-    on the lines, nothing is lost or doubled.
+    Both grow by the rows they lack (``sources.folders.add_rows``): a second
+    delivery is added, and a rerun neither loses nor doubles a line.
     """
     verdicts = verdicts.persist()
     try:
-        write_once(typed_rows(verdicts, ["line_id"] + TYPED_COLUMNS[source_file]), table_path)
-        write_once(quarantine_rows(verdicts), quarantine_path)
+        add_rows(typed_rows(verdicts, ["line_id"] + TYPED_COLUMNS[source_file]), table_path)
+        add_rows(quarantine_rows(verdicts), quarantine_path)
     finally:
         verdicts.unpersist()
 
@@ -296,8 +295,8 @@ def write_drop(lines: DataFrame, out_dir: str) -> None:
     """Load all four files of a drop into ``<out_dir>/<table>`` plus one ``quarantine``.
 
     The lines are read and judged once and cached; the duplicate-id rule and
-    all writes work from that cache.  Every write is write-once, so a rerun
-    leaves the tables unchanged.
+    all writes work from that cache.  Each table grows by the rows it lacks, so
+    a rerun leaves the tables unchanged.
     """
     judged = _judge_all(lines, False).persist()
     try:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions import format_tuple
-from reelframe.sources.folders import write_once
+from reelframe.sources.folders import write_new
 
 
 def bag_text(bag: str, fields: Sequence[str]) -> Column:
@@ -30,8 +30,8 @@ def tuple_lines(df: DataFrame, *cols) -> DataFrame:
 
 
 def write_lines(df: DataFrame, path: str) -> None:
-    """Write a single string column as a text folder (write-once)."""
-    write_once(df.select(F.col(df.columns[0]).cast("string").alias("value")), path, lambda w, p: w.text(p))
+    """Write a single string column as a text folder at a new path."""
+    write_new(df.select(F.col(df.columns[0]).cast("string").alias("value")), path, lambda w, p: w.text(p))
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> None:
@@ -40,7 +40,7 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int |
     Readers that filter or join on the keys then touch few row groups.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    write_once(df.repartition(n, *keys).sortWithinPartitions(*keys), path)
+    write_new(df.repartition(n, *keys).sortWithinPartitions(*keys), path)
 
 
 def dump(df: DataFrame, *cols, out=print) -> None:

@@ -116,10 +116,10 @@ def rejected_item_vectors(lines: DataFrame, d: int = 48) -> DataFrame:
 
 
 def write_text(df: DataFrame, col: str | Column, path: str) -> None:
-    """Write one text line per row to ``path`` (a finished earlier write is left as it is)."""
-    from reelframe.sources.folders import write_once
+    """Write one text line per row to ``path``, which must not exist yet."""
+    from reelframe.sources.folders import write_new
     c = F.col(col) if isinstance(col, str) else col
-    write_once(df.select(c.cast("string").alias("value")), path, lambda w, p: w.text(p))
+    write_new(df.select(c.cast("string").alias("value")), path, lambda w, p: w.text(p))
 
 
 def decimal_or_null(col) -> Column:

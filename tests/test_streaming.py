@@ -96,8 +96,8 @@ def test_drop_tables_written_from_stream_log_equal_batch_load(spark, data_root,
     J.drop_tables_from_log(spark, state, f"{scratch}/streamed")
     RD.write_drop(spark.read.parquet(f"{tables}/dat_lines.parquet"), f"{scratch}/batch")
     for name in ("movies", "users", "ratings", "samples", "quarantine"):
-        a = rows_of_spark(spark.read.parquet(f"{scratch}/streamed/{name}"))
-        b = rows_of_spark(spark.read.parquet(f"{scratch}/batch/{name}"))
+        a = rows_of_spark(spark.read.parquet(f"{scratch}/streamed/{name}").drop("attempt"))
+        b = rows_of_spark(spark.read.parquet(f"{scratch}/batch/{name}").drop("attempt"))
         assert a == b, name
     # A rerun of the batch load leaves every table unchanged.
     before = rows_of_spark(spark.read.parquet(f"{scratch}/batch/movies"))

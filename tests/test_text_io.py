@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelframe.functions.udf import register_udf
 from reelframe.sources import sinks, text
+from reelframe.sources.folders import add_rows, read_rows, write_new
 
 
 def _write(folder, name, lines):
@@ -99,24 +101,40 @@ def test_cli_stream_from_landing_folder_and_drop_load(spark, data_root, scratch)
     assert typed + spark.read.parquet(f"{drop}/quarantine").count() == lines
 
 
-def test_write_once_never_replaces(spark, scratch):
-    import pytest as _pytest
-
-    from reelframe.sources.folders import finished_attempt, write_attempt, write_once
-    first = spark.createDataFrame([(1,)], "x long")
-    second = spark.createDataFrame([(2,)], "x long")
+def test_results_are_never_replaced(spark, scratch):
     out = os.path.join(scratch, "out")
-    assert write_once(first, out) is True
-    assert write_once(second, out) is False
-    assert [r.x for r in spark.read.parquet(out).collect()] == [1]
-    partial = os.path.join(scratch, "partial")
-    os.makedirs(partial)
-    with open(os.path.join(partial, "part-0.parquet"), "w") as fh:
-        fh.write("left by a stopped run")  # made-up leftover file for the test
-    with _pytest.raises(FileExistsError):
-        write_once(first, partial)
-    assert os.path.exists(os.path.join(partial, "part-0.parquet"))
-    state = os.path.join(scratch, "state")
-    a = write_attempt(first, state)
-    b = write_attempt(first, state)
-    assert a != b and finished_attempt(spark, state) in (a, b)
+    write_new(spark.range(3), out)
+    with pytest.raises(FileExistsError):
+        write_new(spark.range(5), out)
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_a_table_grows_by_deliveries(spark, scratch):
+    schema, out = "x long, kind string", os.path.join(scratch, "table")
+    first, second = [(1, "a"), (1, "a"), (None, None)], [(2, "b"), (None, "b")]
+
+    def rows():
+        return sorted(map(str, (tuple(r) for r in read_rows(spark, out, schema).select("x", "kind").collect())))
+
+    add_rows(spark.createDataFrame(first, schema), out, ["kind"])
+    # Made-up leftover of a stopped write: it has no mark of success.
+    os.makedirs(f"{out}/attempt=stopped/kind=a")
+    with open(f"{out}/attempt=stopped/kind=a/part-0.parquet", "w") as file:
+        file.write("half a file")
+    for delivery in (first, second, second, first + second):
+        add_rows(spark.createDataFrame(delivery, schema), out, ["kind"])
+    assert rows() == sorted(map(str, first + second))
+
+
+def test_loading_a_file_twice_and_a_second_delivery(spark, scratch):
+    from reelframe.sources import raw_drop
+    # Made-up raw lines: two deliveries of one file, each with a line that cannot be read.
+    schema = "line_id long, source_file string, line string"
+    deliveries = [[(1, "ratings.dat", "1::2::3::978300760"), (2, "ratings.dat", "junk")],
+                  [(3, "ratings.dat", "1::3::4::978300761"), (4, "ratings.dat", "more junk")]]
+    for delivery in (deliveries[0], deliveries[1], deliveries[1]):
+        lines = spark.createDataFrame(delivery, schema)
+        raw_drop.write_loaded_file(raw_drop.rating_lines(lines, "ratings.dat"), "ratings.dat",
+                                   f"{scratch}/ratings", f"{scratch}/quarantine")
+    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/ratings").collect()) == [1, 3]
+    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == [2, 4]
