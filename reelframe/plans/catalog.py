@@ -211,7 +211,7 @@ WHERE genres IN ('Children''s', 'Animation|Children''s', 'Children''s|Adventure|
 
 def movies_without_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog movies that no rating row refers to (an anti-join on movie_id)."""
-    rated = T.ratings(spark, tables_dir).select("movie_id")
+    rated = T.ratings(spark, tables_dir).select("movie_id").distinct()
     return (T.movies(spark, tables_dir).join(rated, "movie_id", "left_anti")
             .select("movie_id", "title", "genres"))
 
@@ -222,13 +222,21 @@ WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movie_id = m.movie_id)
 """
 
 
+def _without_match(totals: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Rows of ``totals`` whose key ``known`` lacks.
+
+    An outer join, since an anti-join would be moved below the aggregate,
+    where a popular key still has all its rows.
+    """
+    known = known.select(key, F.lit(True).alias("known"))
+    return totals.join(known, key, "left").where("known IS NULL").drop("known")
+
+
 def ratings_without_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated movie ids missing from the catalog, with row and distinct-user counts."""
-    known = T.movies(spark, tables_dir).select("movie_id")
-    return (T.ratings(spark, tables_dir).select("movie_id", "user_id")
-            .join(known, "movie_id", "left_anti")
-            .groupBy("movie_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")))
+    totals = (T.ratings(spark, tables_dir).groupBy("movie_id")
+              .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")))
+    return _without_match(totals, T.movies(spark, tables_dir), "movie_id")
 
 
 RATINGS_WITHOUT_CATALOG_SQL = """
@@ -240,11 +248,9 @@ GROUP BY movie_id
 
 def ratings_without_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rater ids missing from users, with row and distinct-movie counts."""
-    known = T.users(spark, tables_dir).select("user_id")
-    return (T.ratings(spark, tables_dir).select("user_id", "movie_id")
-            .join(known, "user_id", "left_anti")
-            .groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movie_id").alias("n_movies")))
+    totals = (T.ratings(spark, tables_dir).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movie_id").alias("n_movies")))
+    return _without_match(totals, T.users(spark, tables_dir), "user_id")
 
 
 RATINGS_WITHOUT_USER_SQL = """
@@ -483,17 +489,14 @@ def movie_rating_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cogroup_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """``n`` keys of the movie-rating cogroup with their full bags.
 
-    The keys are picked before any bag is built: the ``n`` keys with the
-    fewest rows on both sides (ties by key), from a partial count per key.
+    The keys are picked before any bag is built: the ``n`` smallest ids.
     Both inputs are then semi-joined to those keys, so the preview never
-    builds the bags of the whole table and never picks the hottest movie.
+    builds the bags of the whole table.
     """
     movies = T.movies(spark, tables_dir)
     ratings = T.ratings(spark, tables_dir)
-    sizes = (movies.select("movie_id").unionByName(ratings.select("movie_id"))
-             .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("movie_id").isNotNull()))
-    keys = sizes.orderBy("n", "movie_id").limit(n).select("movie_id")
+    keys = (movies.select("movie_id").unionByName(ratings.select("movie_id"))
+            .filter(F.col("movie_id").isNotNull()).distinct().orderBy("movie_id").limit(n))
     return cogroup(movies.join(keys, "movie_id", "left_semi"),
                    ratings.join(keys, "movie_id", "left_semi"), "movie_id",
                    MOVIE_FIELDS, RATING_FIELDS, "movies", "ratings")

@@ -52,7 +52,7 @@ def als_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_movie_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved factors of the movies named in the scoring requests."""
-    wanted = T.score_requests(spark, tables_dir).select("movie_id")
+    wanted = T.score_requests(spark, tables_dir).select("movie_id").distinct()
     return T.movie_factors(spark, tables_dir).join(wanted, "movie_id", "left_semi") \
         .select("movie_id", "factors")
 
