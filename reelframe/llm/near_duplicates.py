@@ -1,9 +1,9 @@
 """Near duplicates: documents whose sets of word shingles overlap by a given share.
 
 MinHash bands propose candidates.  Each bucket of a band first compares its
-members with one centre, then members that are still in different groups
-with each other, so a large group of alike documents costs one comparison a
-member and no link between groups is lost.  A candidate is checked step by
+members with its centre, the smallest id, then members that are still in
+different groups with each other, so a large group of alike documents costs
+one comparison a member and no link between groups is lost.  A candidate is checked step by
 step: batches of both signatures are compared until the posterior probability
 that the pair is similar enough falls below a chosen miss probability; who
 survives all batches is confirmed on the full sets.
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,8 @@ BAND_ROWS, MISS = 10, 1e-5
 #: Minimum hashes compared at a time, and how unlikely a match must be to be given up.
 BATCH, GIVE_UP = 50, 1e-7
 
-#: Members of a bucket whose pairs are listed; larger buckets are compared in blocks
-#: of about so many members and shingles.
+#: Members of a bucket whose pairs are listed; larger buckets are compared together with
+#: those of the same centre, in blocks of about so many members and shingles.
 PAIRED_MEMBERS, BLOCK_MEMBERS, BLOCK_SHINGLES = 16, 1024, 1 << 21
 
 _FOLD = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -94,7 +93,7 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"))
         large = (both.join(least, F.col("a") == F.col("of")).where("b > a")
-                 .select(F.col("b").alias("a"), F.least("m", "a").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.least("m", "a").alias("b")))
         least = large.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"))
         small = large.join(least, F.col("a") == F.col("of"))
         edges = cut_lineage(small.select("a", F.col("m").alias("b"))
@@ -152,9 +151,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .select("digest", "n_shingles", "first.*"))
     bands_of = F.expr(f"transform(sequence(0, {bands - 1}), i -> "
                       f"xxhash64(i, substring(signature, i * {band_rows} + 1, {band_rows})))")
-    filled = sets.select(F.explode(bands_of).alias("band"), "id")
-    shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = cut_lineage(filled.join(shared, "band").select("band", "id", "centre"))
+    filled = sets.select(F.explode(bands_of).alias("band"), "id", "n_shingles")
+    shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1")
+    buckets = cut_lineage(filled.join(shared, "band"))
     candidates = buckets.select("id").distinct()
     shingles = cut_lineage(texts.join(candidates, "id").mapInArrow(_full_sets(width), "id long, shingles binary"))
     needed = least_matches(len(factors), similarity)
@@ -163,34 +162,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return cut_lineage(confirm(pairs.distinct(), sets, shingles, percent, needed))
 
     links = confirmed(buckets.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")))
-    for turn in count(1):
-        # Members outside their bucket's first group meet another member of that group, drawn anew each turn.
-        groups = components(links)
-        placed = cut_lineage(buckets.join(groups, "id", "left")
-                             .withColumn("component", F.coalesce("component", "id")))
-        drawn = F.struct("component", F.xxhash64("id", F.lit(turn)).alias("draw"), "id")
-        split = (placed.groupBy("band").agg(F.min(drawn).alias("low"), F.max("component").alias("high"))
-                 .where("low.component < high").select("band", "low"))
-        placed = placed.join(split, "band")
-        found = confirmed(placed.where("component != low.component")
-                          .select(F.col("id").alias("a"), F.col("low.id").alias("b")))
-        if found.isEmpty():
-            break
-        links = links.union(found)
     # What is still apart is compared member by member, so that no link between groups is lost.
-    placed = placed.join(sets.select("id", "n_shingles"), "id")
-    sized = placed.join(placed.groupBy("band").agg(F.count("*").alias("members"),
-                                                   F.sum("n_shingles").alias("shingles of all")), "band")
-    few = sized.where(F.col("members") <= PAIRED_MEMBERS)
+    placed = cut_lineage(buckets.join(components(links), "id", "left")
+                         .withColumn("component", F.coalesce("component", "id")))
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(split.where("low < high").select("band"), "band")
+    few = placed.where(F.col("members") <= PAIRED_MEMBERS)
     left = few.select("band", F.col("id").alias("a"), F.col("component").alias("ca"))
     right = few.select("band", F.col("id").alias("b"), F.col("component").alias("cb"))
     pairs = left.join(right, "band").where("a > b AND ca != cb").select("a", "b")
-    many = (sized.where(F.col("members") > PAIRED_MEMBERS)
-            .withColumn("blocks", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS,
-                                                    F.col("shingles of all") / BLOCK_SHINGLES)))
-            .join(sets.select("id", "signature"), "id").join(shingles, "id")
-            .withColumn("number", F.array_position(bands_of, F.col("band")) - 1))
-    links = links.union(confirmed(pairs)).union(cut_lineage(compare_in_blocks(many, percent, needed, band_rows)))
+    # Alike documents meet in many bands, mostly around one centre: there each travels once.
+    many = (placed.where(F.col("members") > PAIRED_MEMBERS)
+            .select("centre", "id", "component", "n_shingles").distinct())
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    many = (many.join(many.groupBy("centre").agg(blocks.alias("blocks")), "centre")
+            .join(sets.select("id", "signature"), "id").join(shingles, "id"))
+    links = links.union(confirmed(pairs)).union(cut_lineage(compare_in_blocks(many, percent, needed)))
     groups = components(links)
 
     nodes = (sets.select("digest", "n_shingles", F.col("id").alias("node"))
@@ -218,22 +205,23 @@ def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1) if values else np.zeros((0, 1), np.uint8)
 
 
-def compare_in_blocks(members: DataFrame, percent: int, needed: np.ndarray, band_rows: int) -> DataFrame:
-    """Links (a, b) between different components of large buckets, confirmed on full sets.
+def compare_in_blocks(members: DataFrame, percent: int, needed: np.ndarray) -> DataFrame:
+    """Links (a, b) that join different components around a centre, confirmed on full sets.
 
-    ``members`` has band, its number, id, component, signature, shingles and
-    the bucket's number of blocks.  A bucket is dealt into blocks; each task
-    compares two blocks.  A pair that shares several bands is confirmed in the
-    first of them only.
+    ``members`` has centre, its number of blocks, id, component, signature and
+    shingles.  Members are dealt into blocks; each task compares two blocks.
+    Components that a link joins count as one from then on, so a task gives
+    fewer links than it has members.
     """
     dealt = (members.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "number", "own", "id", "component", "signature", "shingles"))
+             .select("centre", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", "id", "component", "signature", "shingles"))
 
     def compare(key, table):
-        low, high, number = key[1].as_py(), key[2].as_py(), table.column("number")[0].as_py()
-        own, ids, component = (table.column(c).to_numpy() for c in ("own", "id", "component"))
+        low, high = key[1].as_py(), key[2].as_py()
+        own, ids = table.column("own").to_numpy(), table.column("id").to_numpy()
+        component = table.column("component").to_numpy().copy()
         signatures = _signatures(table.column("signature"))
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         sizes, found = np.array([len(x) for x in sets]), []
@@ -243,18 +231,18 @@ def compare_in_blocks(members: DataFrame, percent: int, needed: np.ndarray, band
             least, most = np.minimum(sizes[against], sizes[i]), np.maximum(sizes[against], sizes[i])
             against = against[10_000 * least >= percent * most]
             kept = in_play_after_batches(np.broadcast_to(signatures[i], signatures.shape), signatures, needed, against)
-            equal = (signatures[kept] == signatures[i]).reshape(len(kept), signatures.shape[1] // band_rows, band_rows)
-            kept = kept[equal.all(axis=2).argmax(axis=1) == number]
             if len(kept):
                 values = np.concatenate([sets[k] for k in kept])
                 hit = sets[i][np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)] == values
                 shared = np.add.reduceat(hit, np.cumsum(sizes[kept]) - sizes[kept], dtype=np.int64)
                 kept = kept[10_000 * shared >= percent * (sizes[i] + sizes[kept] - shared)]
-                found.append(np.stack([np.maximum(ids[kept], ids[i]), np.minimum(ids[kept], ids[i])]))
+                joined, one = np.unique(component[kept], return_index=True)
+                component[np.isin(component, joined)] = component[i]
+                found.append(np.stack([np.full(len(one), ids[i]), ids[kept[one]]]))
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return dealt.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
+    return dealt.groupBy("centre", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -291,7 +279,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int
     survivors = (pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
                  .where(in_play("left", "right")).select("a", "b"))
     return (survivors.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
-            .where(similar("left", "right")).select("a", "b").distinct())
+            .where(similar("left", "right")).select("a", "b"))
 
 
 def near_duplicates_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
