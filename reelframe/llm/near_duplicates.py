@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from reelframe.llm.arrays import documents, slices, span_hashes, text_bytes, windows, word_hashes, word_spans
-from reelframe.session import cut_lineage
+from reelframe.session import cut_lineage, job_folder
+from reelframe.sources.folders import write_attempt
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Minimum hashes a band, and the chance that a pair at the threshold shares none.
@@ -151,8 +152,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .select("digest", "n_shingles", "first.*"))
     bands_of = F.expr(f"transform(sequence(0, {bands - 1}), i -> "
                       f"xxhash64(i, substring(signature, i * {band_rows} + 1, {band_rows})))")
-    filled = sets.select(F.explode(bands_of).alias("band"), "id", "n_shingles")
+    filled = sets.select(F.explode(bands_of).alias("band"), "id")
     shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1")
+    # Stored first: the reader knows its size, so a small table meets the bands without a shuffle.
+    spark = docs.sparkSession
+    shared = spark.read.parquet(write_attempt(shared, job_folder(spark, "buckets")))
     buckets = cut_lineage(filled.join(shared, "band"))
     candidates = buckets.select("id").distinct()
     shingles = cut_lineage(texts.join(candidates, "id").mapInArrow(_full_sets(width), "id long, shingles binary"))
@@ -173,10 +177,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = left.join(right, "band").where("a > b AND ca != cb").select("a", "b")
     # Alike documents meet in many bands, mostly around one centre: there each travels once.
     many = (placed.where(F.col("members") > PAIRED_MEMBERS)
-            .select("centre", "id", "component", "n_shingles").distinct())
+            .select("centre", "id", "component").distinct().join(sets.select("id", "n_shingles", "signature"), "id"))
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
     many = (many.join(many.groupBy("centre").agg(blocks.alias("blocks")), "centre")
-            .join(sets.select("id", "signature"), "id").join(shingles, "id"))
+            .join(shingles, "id"))
     links = links.union(confirmed(pairs)).union(cut_lineage(compare_in_blocks(many, percent, needed)))
     groups = components(links)
 
