@@ -1,7 +1,8 @@
 """Lines that a site repeats on many of its pages: menus, notices, footers.
 
 A line is judged against its own site: the pages of the site that hold it,
-divided by all pages of the site.
+divided by all pages of the site.  Pages with the same text count as one, so
+that copying a page does not turn its content into boilerplate.
 """
 
 from __future__ import annotations
@@ -16,15 +17,21 @@ BOILERPLATE_RATIO = 0.02
 #: Pages that must hold it, so that small sites keep their text.
 LEAST_PAGES = 5
 
+#: A run of anything but ASCII white space.
+WORD = "[^ \\t\\n\\x0B\\f\\r]+"
+
 
 def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                            ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines cut from the text, and ``n_lines_dropped``.
 
-    A line counts once a page and compares without surrounding white space;
-    blank lines are never boilerplate.  Pages without a site form a site of
-    their own.  Null texts stay null; a text of boilerplate alone becomes
-    empty, its row stays.
+    A line counts once for each distinct text and compares without surrounding
+    white space; blank lines are never boilerplate.  Pages without a site form
+    a site of their own.  Null texts stay null.
+
+    A page that would lose more than half of its words stays whole: what it
+    shares with others is its content, as in slightly edited copies of one
+    page, and removing near duplicates can then keep one of them.
 
     Only line hashes are shuffled.  A site has at most (mean lines a page) /
     ``ratio`` boilerplate lines, so one array a site holds them; that table is
@@ -33,10 +40,14 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     site, text = docs[site_col], docs[text_col]
     hashes = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
     blank = F.xxhash64(F.lit(""))
-    held = (docs.select(site.alias("site"), F.explode(F.array_distinct(hashes)).alias("line"))
+    page = F.xxhash64(text)
+    distinct = (docs.select(site.alias("site"), page.alias("page"), F.array_distinct(hashes).alias("lines"))
+                .dropDuplicates(["site", "page"]))
+    held = (distinct.select("site", F.explode("lines").alias("line"))
             .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
             .where(F.col("line") != blank))
-    pages = docs.select(site.alias("of")).groupBy("of").agg(F.count("*").alias("pages"))
+    pages = (docs.select(site.alias("of"), page.alias("page")).distinct()
+             .groupBy("of").agg(F.count("*").alias("pages")))
     common = (held.join(pages, F.col("site").eqNullSafe(F.col("of")))
               .where(F.col("n") > ratio * F.col("pages"))
               .groupBy("site").agg(F.collect_list("line").alias("common"))
@@ -45,11 +56,14 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     lines = F.split(text, "\n")
     common_lines = F.col("boilerplate of site.common")
     kept = F.filter(lines, lambda line: ~F.array_contains(common_lines, F.xxhash64(F.trim(line))))
-    cut = common_lines.isNotNull() & text.isNotNull()
-    joined = docs.join(common, site.eqNullSafe(F.col("boilerplate of site.site")), "left")
-    rest = [F.when(cut, F.array_join(kept, "\n")).otherwise(text).alias(c) if c == text_col else docs[c]
+    joined = docs.join(common, site.eqNullSafe(F.col("boilerplate of site.site")), "left").withColumn(
+        "rest of page", F.when(common_lines.isNotNull() & text.isNotNull(), F.struct(
+            F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("dropped"))))
+    left = F.col("rest of page.text")
+    cut = (F.col("rest of page.dropped") > 0) & (2 * F.regexp_count(left, F.lit(WORD)) >= F.regexp_count(text, F.lit(WORD)))
+    rest = [F.when(cut, left).otherwise(text).alias(c) if c == text_col else docs[c]
             for c in docs.columns if c != "n_lines_dropped"]
-    return joined.select(*rest, F.when(cut, F.size(lines) - F.size(kept)).otherwise(0).alias("n_lines_dropped"))
+    return joined.select(*rest, F.when(cut, F.col("rest of page.dropped")).otherwise(0).alias("n_lines_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,17 +72,21 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 
 
 DOCUMENTS_WITHOUT_BOILERPLATE_SQL = f"""
-WITH lines AS (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
-                      generate_subscripts(string_split(text, chr(10)), 1) AS at FROM documents),
-pages AS (SELECT source, count(*) AS pages FROM documents GROUP BY ALL),
+WITH lines AS (SELECT doc_id, source, text AS page, unnest(string_split(text, chr(10))) AS line,
+                      generate_subscripts(string_split(text, chr(10)), 1) AS position FROM documents),
+pages AS (SELECT source, count(*) AS pages FROM (SELECT DISTINCT source, text FROM documents) GROUP BY ALL),
 common AS (SELECT l.source, trim(line, ' ') AS line FROM lines l JOIN pages p ON l.source IS NOT DISTINCT FROM p.source
            WHERE trim(line, ' ') != '' GROUP BY l.source, trim(line, ' ')
-           HAVING count(DISTINCT doc_id) >= {LEAST_PAGES}
-              AND count(DISTINCT doc_id) > {BOILERPLATE_RATIO} * any_value(pages)),
-kept AS (SELECT doc_id, string_agg(line, chr(10) ORDER BY at) AS text, count(*) AS n FROM lines l
+           HAVING count(DISTINCT page) >= {LEAST_PAGES}
+              AND count(DISTINCT page) > {BOILERPLATE_RATIO} * any_value(pages)),
+kept AS (SELECT doc_id, string_agg(line, chr(10) ORDER BY position) AS text, count(*) AS n FROM lines l
          WHERE NOT EXISTS (SELECT 1 FROM common c WHERE c.source IS NOT DISTINCT FROM l.source
-                           AND c.line = trim(l.line, ' ')) GROUP BY doc_id)
-SELECT d.doc_id, CASE WHEN d.text IS NOT NULL THEN coalesce(k.text, '') END AS text, d.lang, d.source, d.n_chars,
-       CASE WHEN d.text IS NULL THEN 0 ELSE len(string_split(d.text, chr(10))) - coalesce(k.n, 0) END AS n_lines_dropped
-FROM documents d LEFT JOIN kept k USING (doc_id)
+                           AND c.line = trim(l.line, ' ')) GROUP BY doc_id),
+cut AS (SELECT d.*, coalesce(k.text, '') AS rest, len(string_split(d.text, chr(10))) - coalesce(k.n, 0) AS dropped
+        FROM documents d LEFT JOIN kept k USING (doc_id)),
+judged AS (SELECT *, text IS NOT NULL AND 2 * len(regexp_extract_all(rest, '{WORD}'))
+                     >= len(regexp_extract_all(text, '{WORD}')) AS is_cut FROM cut)
+SELECT doc_id, CASE WHEN is_cut THEN rest ELSE text END AS text, lang, source, n_chars,
+       CASE WHEN is_cut THEN dropped ELSE 0 END AS n_lines_dropped
+FROM judged
 """

@@ -123,6 +123,21 @@ def test_boilerplate_is_judged_by_site(spark, empty):
     assert drop_boilerplate_lines(empty).collect() == []
 
 
+@pytest.mark.parametrize("edit", [lambda text, i: text, lambda text, i: text.replace("line 3", f"line {i} edited")],
+                         ids=["exact", "near"])
+def test_copied_pages_keep_their_text(spark, edit):
+    content = "\n".join(f"made up line {k} of a long page" for k in range(12))
+    copies = [edit(content, i) + "\nmenu" for i in range(60)]
+    pages = [f"the own words of page number {i}\nmenu" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "a", i, i, "x") for i, t in enumerate(copies + pages)], SCHEMA)
+    cut = drop_boilerplate_lines(docs).cache()
+    got = {r.doc_id: r.text for r in cut.collect()}
+    assert all(content.split("\n")[0] in got[i] and content.split("\n")[-1] in got[i] for i in range(60))
+    assert [got[60 + i] for i in range(60)] == [t.split("\n")[0] for t in pages]
+    kept = [r.doc_id for r in near_duplicates(cut.where("doc_id < 60")).where("kept").collect()]
+    assert kept == [0]
+
+
 def test_mix_reaches_targets_and_repeats(spark, empty):
     docs = spark.createDataFrame([(i, "", ["a", "b", None][i % 3], i % 7 * 10, i, "x") for i in range(300)], SCHEMA)
     mix = [mix_sources(docs, F.col("n"), rows_per_cell=20).collect() for _ in range(2)]
