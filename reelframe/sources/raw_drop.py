@@ -232,6 +232,18 @@ def _typed_table(judged: DataFrame, source_file: str) -> DataFrame:
             .select("line_id", *[c.alias(n) for n, c in typed.items()]))
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line of a drop with its status, the duplicate-id rule left to the caller."""
+    return _judge_all(lines, False)
+
+
+def typed_lines(judged: DataFrame, source_file: str) -> DataFrame:
+    """The ``ok`` lines of one file from ``judged_lines``: line_id, line and the typed fields."""
+    typed = _typed(source_file)
+    return (judged.filter((F.col("source_file") == source_file) & (F.col("status") == OK))
+            .select("line_id", "line", *[c.alias(n) for n, c in typed.items()]))
+
+
 def _write_judged(judged: DataFrame, out_dir: str) -> None:
     out = out_dir.rstrip("/")
     judged = judged.persist()
@@ -303,8 +315,3 @@ def write_drop(lines: DataFrame, out_dir: str) -> None:
         _write_judged(_first_ok_wins(judged, ["source_file", "_id"]), out_dir)
     finally:
         judged.unpersist()
-
-
-def write_drop_from_verdicts(verdicts: DataFrame, out_dir: str) -> None:
-    """Write typed tables and one quarantine from already-resolved drop verdicts."""
-    _write_judged(_split_by_file(verdicts.select("line_id", "source_file", "line", "status")), out_dir)

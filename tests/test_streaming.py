@@ -64,6 +64,23 @@ def test_dat_lines_stream_out_of_order(spark, data_root, scratch):
     assert_same(result, tables, I.LOAD_RAW_DROP_SQL)
 
 
+def test_earlier_line_of_a_later_delivery_takes_over_the_id(spark, data_root, scratch):
+    # Lines made up for the test.
+    deliveries = [[("movies.dat", 5, "1::Late::Drama"), ("movies.dat", 7, "1::Later::Drama"), ("users.dat", 6, "9::F")],
+                  [("movies.dat", 2, "1::First::Drama"), ("ratings.dat", 3, "9::1::4::100")]]
+    columns = spark.read.parquet(f"{data_root}/sf0.001/dat_lines.parquet").columns
+    for i, lines in enumerate(deliveries):
+        rows = [tuple(dict(zip(("source_file", "line_id", "line"), line))[c] for c in columns) for line in lines]
+        write_part(spark, f"{scratch}/src", "dat_lines", rows, i)
+        counts = J.run_dat_lines_load(spark, scratch, f"{scratch}/state", source_dir=f"{scratch}/src")
+    assert [tuple(r) for r in J.drop_table(spark, f"{scratch}/state", "movies.dat").collect()] == [(2, 1, "First", "Drama")]
+    assert [tuple(r) for r in J.drop_table(spark, f"{scratch}/state", "ratings.dat").collect()] == [(3, 9, 1, 4.0, 100)]
+    assert sorted((r.line_id, r.status) for r in J.quarantined_lines(spark, f"{scratch}/state").collect()) == [
+        (5, "duplicate"), (6, "short"), (7, "duplicate")]
+    assert sorted(map(tuple, counts.collect())) == [
+        ("movies.dat", "duplicate", 2), ("movies.dat", "ok", 1), ("ratings.dat", "ok", 1), ("users.dat", "short", 1)]
+
+
 def test_score_requests_stream(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     rows = [tuple(r) for r in spark.read.parquet(f"{tables}/score_requests.parquet").collect()]
