@@ -145,21 +145,18 @@ def test_published_lowest_result_matches_final(spark, data_root, scratch, rating
     assert sorted(rows_of_spark(J.published_lowest_result(spark, state))) == sorted(rows_of_spark(final))
 
 
-def test_final_days_are_emitted_once(spark, data_root, scratch, ratings_rows):
+def test_final_days_count_late_rows(spark, data_root, scratch, ratings_rows):
     tables = f"{data_root}/sf0.001"
     state = f"{scratch}/daily"
-    # The table's own arrival order.
-    size = -(-len(ratings_rows) // 4)
-    write_parts(spark, f"{scratch}/src", "ratings",
-                [ratings_rows[i:i + size] for i in range(0, len(ratings_rows), size)])
+    # Every part spans all days, so each but the first brings rows far behind the newest ts.
+    write_parts(spark, f"{scratch}/src", "ratings", _shuffled_parts(ratings_rows, 4))
     current = {r.rating_day: tuple(r) for r in
                J.run_ratings_daily_counts(spark, tables, state, source_dir=f"{scratch}/src",
                                           files_per_batch=1).collect()}
     final = [tuple(r) for r in J.finalised_days(spark, state).collect()]
-    assert final, "days older than the watermark are emitted"
+    assert final
     assert len({f[0] for f in final}) == len(final)
-    # Rows more than 60 days behind the newest ts reach only the complete table.
-    assert all(f[1] <= current[f[0]][1] for f in final)
+    assert all(f == current[f[0]] for f in final)
     newest = max(current)
     import datetime
     assert all(f[0] < newest - datetime.timedelta(days=59) for f in final)
