@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.arrays import documents
 
-#: Share of a site's pages above which a line is boilerplate.
-BOILERPLATE_RATIO = 0.02
+#: Share of a site's pages above which a line is boilerplate.  On sites of 500 pages, 98 % of
+#: the lines stand on one page and 0.5 % on a hundredth of the pages or more.
+BOILERPLATE_RATIO = 0.01
 #: Pages that must hold it, so that small sites keep their text.
 LEAST_PAGES = 5
 
@@ -27,7 +28,9 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
 
     A line counts once for each distinct text and compares without surrounding
     white space; blank lines are never boilerplate.  Pages without a site form
-    a site of their own.  Null texts stay null.
+    a site of their own.  Null texts stay null.  Lines on a smaller share of
+    every site's pages stay, however many sites have them: mostly short
+    sentences, and notices such as "All rights reserved." on a few pages each.
 
     A page that would lose more than half of its words stays whole: what it
     shares with others is its content, as in slightly edited copies of one

@@ -138,6 +138,13 @@ def test_copied_pages_keep_their_text(spark, edit):
     assert kept == [0]
 
 
+def test_notice_on_more_than_a_hundredth_of_the_pages_is_cut(spark):
+    rows = [(i, f"own words of page {i}\n" + ("notice" if i < 9 else "rare" if i < 13 else f"end {i}"),
+             "a", i, i, "x") for i in range(600)]
+    got = {r.doc_id: r.n_lines_dropped for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i for i, n in got.items() if n} == set(range(9))
+
+
 def test_mix_reaches_targets_and_repeats(spark, empty):
     docs = spark.createDataFrame([(i, "", ["a", "b", None][i % 3], i % 7 * 10, i, "x") for i in range(300)], SCHEMA)
     mix = [mix_sources(docs, F.col("n"), rows_per_cell=20).collect() for _ in range(2)]
