@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from reelframe.sources.tables import table_path
 
@@ -156,3 +156,22 @@ def _word_count(texts: pa.Array) -> pa.Array:
 def word_count(text: Column | str) -> Column:
     """Number of words (runs of anything but ASCII white space); 0 for null."""
     return _word_count(text)
+
+
+@F.arrow_udf(StringType())
+def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
+    found, at = [], 0
+    for part in slices(pa.table({"text": texts}), "text"):
+        data, offsets = text_bytes(part.column("text"))
+        _, ends, first = word_spans(data, offsets)
+        wanted = counts.slice(at, part.num_rows).fill_null(0).to_numpy(zero_copy_only=False)
+        at += part.num_rows
+        last = np.minimum(first[:-1] + wanted, first[1:])
+        stops = np.where(last > first[:-1], np.r_[0, ends][last], offsets[:-1])
+        found += [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], stops)]
+    return pa.array(found, pa.string())
+
+
+def first_words(text: Column | str, count: Column | str) -> Column:
+    """A text up to the end of its ``count``-th word, as it stands; empty for null."""
+    return _first_words(text, count)

@@ -24,6 +24,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 #: Documents a language that the network learns from, and characters from each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1000, 500
+#: Languages that the network tells apart: those with the most documents.
+MOST_LANGUAGES = 100
 #: What a text without any letter gets.
 UNDETERMINED = "und"
 
@@ -137,13 +139,20 @@ def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     """Train on an excerpt of at most ``sample_documents`` documents of each language.
 
     The sample is drawn by a hash of the id, the excerpt from anywhere in the
-    text; rows without a language or text are left out.
+    text; rows without a language or text are left out, as are languages
+    beyond the ``MOST_LANGUAGES`` most frequent.
     """
     chance = F.xxhash64(F.lit("sample"), F.col(id_col))
     start = F.pmod(chance, F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     excerpts = (docs.where(F.col(language_col).isNotNull() & (F.length(text_col) > 0))
                 .select(F.col(language_col).alias("language"), chance.alias("chance"),
                         F.col(text_col).substr(start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")))
+    # About twice the sample is ranked, so that no task ranks all documents of a frequent language.
+    languages = (excerpts.groupBy(F.col("language").alias("of")).agg(F.count("*").alias("documents"))
+                 .orderBy(F.col("documents").desc(), "of").limit(MOST_LANGUAGES))
+    share = F.col("chance").cast("double") / 2.0 ** 64 + 0.5
+    excerpts = (excerpts.join(languages, F.col("language") == F.col("of"))
+                .where(share * F.col("documents") <= 2 * sample_documents + 100))
     best = Window.partitionBy("language").orderBy("chance", "text")
     rows = (excerpts.withColumn("n", F.row_number().over(best)).where(F.col("n") <= sample_documents)
             .orderBy("language", "n").collect())

@@ -36,9 +36,9 @@ WORDINGS = {
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
 }
-#: The tag that precedes a licence expression.
+#: The tag that precedes a colon and a licence expression.
 TAG = "spdx license identifier"
-#: Families of identifiers, by how the identifier begins.
+#: Families of identifiers.  An identifier is a family with versions and variants added.
 FAMILIES = ("agpl", "lgpl", "gpl", "apache", "cc-by", "cc0", "mit", "mpl", "bsd", "isc")
 #: Families that ask for no more than a notice.
 PERMISSIVE = frozenset({"apache", "cc-by", "cc0", "mit", "bsd", "isc"})
@@ -49,12 +49,16 @@ TAG_SCORE, NOTICE_SCORE, WORDING_SCORE = 1.0, 0.9, 0.6
 _FOLD = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _OUTSIDE = ~np.isin(_FOLD, [*range(48, 58), *range(97, 123), *range(128, 256)])
 _BINDING = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_TOKEN = re.compile(r"[()]|[^\s()]+")
+_IDENTIFIER = re.compile(
+    rf"({'|'.join(FAMILIES)})(?:-(?:v?\d[\d.]*|only|or-later|clause|clear|patent|sa|nc|nd))*\+?")
+_EXCEPTION = re.compile(r"[a-z0-9.-]*exception[a-z0-9.-]*")
 
 
-def family(identifier: str) -> str:
-    name = identifier.lower()
-    return next((x for x in FAMILIES if name.startswith(x)), name)
+def family(identifier: str) -> str | None:
+    """The family that a licence identifier belongs to; None for any other word."""
+    known = _IDENTIFIER.fullmatch(identifier.lower())
+    return known and known[1]
 
 
 def read_expression(text: str) -> tuple[frozenset[str], bool] | None:
@@ -62,7 +66,8 @@ def read_expression(text: str) -> tuple[frozenset[str], bool] | None:
 
     ``WITH`` binds closest and adds an exception, which changes no family;
     then ``AND`` (both sides' terms hold), then ``OR`` (either side will do).
-    Reading stops where the expression does; None if there is none.
+    Reading stops where the expression does, so at the first word that is no
+    known identifier; None if there is none.
     """
     values: list[tuple[frozenset[str], bool]] = []
     operators: list[str] = []
@@ -79,8 +84,10 @@ def read_expression(text: str) -> tuple[frozenset[str], bool] | None:
         word = token.lower()
         if operand and word == "(":
             operators.append(word)
-        elif operand and word not in _BINDING and word != ")":
-            name = family(word.strip(".:"))
+        elif operand and operators and operators[-1] == "with" and _EXCEPTION.fullmatch(word.rstrip(".,;")):
+            values.append((frozenset(), True))
+            operand = False
+        elif operand and (name := family(word.rstrip(".,;"))) and operators[-1:] != ["with"]:
             values.append((frozenset({name}), name in PERMISSIVE))
             operand = False
         elif not operand and word == ")" and "(" in operators:
@@ -166,8 +173,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     else:
                         rest = data[offsets[row] + end:offsets[row + 1]]
                         stop = np.flatnonzero(rest == 10)
-                        read = read_expression(rest[:stop[0] if len(stop) else None].tobytes().decode("utf-8", "replace")
-                                               .lstrip(": \t"))
+                        rest = rest[:stop[0] if len(stop) else None].tobytes().decode("utf-8", "replace").lstrip(" \t")
+                        read = read_expression(rest[1:]) if rest.startswith(":") else None
                         named, score = (read[0], TAG_SCORE) if read else (set(), 0.0)
                         if read:
                             at["permissive"] = read[1] and at["permissive"] is not False

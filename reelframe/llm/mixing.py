@@ -93,10 +93,11 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column | None = None, id
 
 def with_quality(docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the sampling weight of each document, ``quality weight``, from the table of labels."""
-    labels = (docs.sparkSession.read.parquet(table_path(tables_dir, "labels")).groupBy(F.col("doc_id").alias("of"))
+    labels = (docs.sparkSession.read.parquet(table_path(tables_dir, "labels"))
+              .groupBy(F.col("doc_id").alias("labelled document"))
               .agg(F.when(F.max("quality") == 1, GOOD_WEIGHT).when(F.max("quality") == 0, POOR_WEIGHT)
                    .alias("quality weight")))
-    return docs.join(labels, docs["doc_id"] == labels["of"], "left").drop("of")
+    return docs.join(labels, docs["doc_id"] == labels["labelled document"], "left").drop("labelled document")
 
 
 def mix_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from reelframe.session import cut_lineage
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Minimum hashes a band, and the chance that a pair at the threshold shares none.
-BAND_ROWS, MISS = 10, 1e-5
+BAND_ROWS, MISS = 7, 1e-5
 #: Minimum hashes compared at a time, and how unlikely a match must be to be given up.
 BATCH, GIVE_UP = 50, 1e-7
 
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .select("digest", "n_shingles", "first.*"))
     bands_of = F.expr(f"transform(sequence(0, {bands - 1}), i -> "
                       f"xxhash64(i, substring(signature, i * {band_rows} + 1, {band_rows})))")
-    filled = sets.select(F.explode(bands_of).alias("band"), "id", "n_shingles")
+    filled = sets.select(F.explode(bands_of).alias("band"), "id")
     shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1")
     buckets = cut_lineage(filled.join(shared, "band"))
     candidates = buckets.select("id").distinct()
@@ -172,8 +172,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     right = few.select("band", F.col("id").alias("b"), F.col("component").alias("cb"))
     pairs = left.join(right, "band").where("a > b AND ca != cb").select("a", "b")
     # Alike documents meet in many bands, mostly around one centre: there each travels once.
-    many = (placed.where(F.col("members") > PAIRED_MEMBERS)
-            .select("centre", "id", "component", "n_shingles").distinct())
+    many = (placed.where(F.col("members") > PAIRED_MEMBERS).select("centre", "id", "component").distinct()
+            .join(sets.select("id", "n_shingles"), "id"))
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
     many = (many.join(many.groupBy("centre").agg(blocks.alias("blocks")), "centre")
             .join(sets.select("id", "signature"), "id").join(shingles, "id"))

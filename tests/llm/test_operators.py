@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.boilerplate import drop_boilerplate_lines
 from reelframe.llm.exact_duplicates import exact_duplicates
-from reelframe.llm.fingerprints import hashes, likeness, winnow
-from reelframe.llm.language import language_of, train
+from reelframe.llm.fingerprints import fingerprint, hashes, likeness, positions, winnow, words_of
+from reelframe.llm.language import language_of, train, train_on
 from reelframe.llm.licenses import read_expression, scan_licenses
 from reelframe.llm.mixing import mix_sources
 from reelframe.llm.near_duplicates import near_duplicates
@@ -116,7 +116,7 @@ def test_exact_duplicates_survive_hash_collisions(docs, empty):
 def test_boilerplate_is_judged_by_site(spark, empty):
     rows = [(i, f"menu\n\nown line {i}", "a" if i < 8 else None, i, i, "x") for i in range(12)]
     docs = spark.createDataFrame([*rows, (99, None, "a", 0, 0, "x")], SCHEMA)
-    got = {r.doc_id: r for r in drop_boilerplate_lines(docs, ratio=0.5, least_pages=5).collect()}
+    got = {r.doc_id: r for r in drop_boilerplate_lines(docs, ratio=0.55).collect()}
     assert got[0].text == "\nown line 0" and got[0].n_lines_dropped == 1
     assert got[9].text == "menu\n\nown line 9"  # four pages are too few to judge
     assert got[99].text is None and got[0].component == "x"
@@ -210,12 +210,71 @@ def test_language_of_held_out_texts(spark):
 
 
 def test_winnowing_keeps_a_hash_of_every_shared_passage(docs):
-    rows = docs.select("text", hashes(winnow(F.col("text"))).alias("h")).collect()
+    rows = docs.select("text", fingerprint(F.col("text")).alias("h")).collect()
     words = [(r.text or "").split() for r in rows]
     for a, x in zip(words, rows):
         for b, y in zip(words, rows):
             grams = {tuple(b[k:k + 10]) for k in range(len(b) - 9)}
             if any(tuple(a[k:k + 10]) in grams for k in range(len(a) - 9)):
                 assert set(x.h) & set(y.h)
-    same = docs.select(likeness(hashes(winnow(F.col("text"))), hashes(winnow(F.col("text")))).alias("x")).collect()
+    same = docs.select(likeness(fingerprint(F.col("text")), fingerprint(F.col("text"))).alias("x")).collect()
     assert {r.x for r in same} == {1.0}
+
+
+def test_winnowing_equals_plain_python(spark):
+    """Of every eight hashes in a row, the smallest is kept, the rightmost if several are equal."""
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(WORDS[:3], n)) for n in (90, 200)]
+    every = winnow(words_of(F.col("text")), few=10 ** 9)
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        hashes(every).alias("h"), F.transform(every, lambda v: F.shiftright(v, 32)).alias("all"),
+        positions(winnow(words_of(F.col("text")))).alias("kept")).collect()
+    for r in rows:
+        want = {max(range(i, i + 8), key=lambda k: (-r["all"][k], k)) for i in range(len(r["all"]) - 7)}
+        assert set(r.kept) == want and len(r.kept) == len(want)
+
+
+@pytest.mark.parametrize("text", ["five words are not many", "eight", "one two three four five six seven eight nine",
+                                  "日本語の文章には空白がありません" * 30, "w " * 19, "a few words " * 7])
+def test_texts_stay_alike_when_a_third_changes(spark, text):
+    cut = len(text) - len(text) // 3
+    pair = spark.createDataFrame([(text, text[:cut] + "q" * (len(text) // 3))], "a string, b string")
+    assert pair.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).first()[0] > 0
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    rows = [(i, f"own words of page {i}\r\n\r\nmore of them {i}\r\nmenu \r\n", "a", i, i, "x") for i in range(40)]
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: f"own words of page {i}\r\n\r\nmore of them {i}\r\n" for i in range(40)}
+
+
+def test_small_sites_lose_their_menu_too(spark):
+    rows = [(i, f"menu\nown words of page {i}", f"site {i // 3}", i, i, "x") for i in range(9)]
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: f"own words of page {i}" for i in range(9)}
+
+
+def test_only_tags_with_known_identifiers_name_licences(spark):
+    texts = {"The SPDX license identifier of this file is given below.": [], "SPDX-License-Identifier: MIT and see LICENSE": ["mit"],
+             "SPDX-License-Identifier: mitigated": [], "SPDX-License-Identifier : GPL-2.0+ WITH Bison-exception-2.2": ["gpl"],
+             "SPDX-License-Identifier: CC-BY-SA-4.0 OR Apache-2.0.": ["apache", "cc-by"]}
+    docs = spark.createDataFrame([(i, t, "", 0, 0, "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
+def test_notices_equal_plain_python(docs, spark):
+    rng = np.random.default_rng(6)
+    words = ["gnu", "GENERAL", "public", "license", "apache", "cc", "by", "mit", "é"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", "\n", "1"], p=[.6, .2, .1, .1]) for _ in range(300)) for _ in range(40)]
+    phrases = ["gnu general public license", "apache license", "cc by", "mit license"]
+    rows = scan_licenses(spark.createDataFrame([(i, t, "", 0, 0, "") for i, t in enumerate(texts)], SCHEMA)).collect()
+    for r in rows:
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id]))
+        want = {(p, k) for p in phrases for k in range(len(own)) if own[k:k + len(p.split())] == p.split()}
+        assert r.n_words == len(own) and {(p.phrase, p.word) for p in r.places if p.phrase in phrases} == want
+
+
+def test_training_without_labels_or_with_one_language(spark, empty):
+    one = spark.createDataFrame([(1, "some text", "aa")], "doc_id long, text string, lang string")
+    for labelled, want in ((one.limit(0), "und"), (one, "aa")):
+        assert one.select(language_of(F.col("text"), train_on(labelled))["language"]).first()[0] == want
