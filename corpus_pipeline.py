@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.arrays import documents, word_count
+from reelframe.llm.arrays import documents, first_words, word_count
 from reelframe.llm.boilerplate import drop_boilerplate_lines
 from reelframe.llm.language import UNDETERMINED, language_of, train_on
 from reelframe.llm.mixing import mix_sources, with_quality
@@ -49,18 +49,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that each source has its share of the words.
 
-    A document taken in part is cut after that many words.
+    A document taken in part is cut after that many words, and otherwise as it was.
     """
     sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
     taken = (mix_sources(with_quality(sizes, sf_dir), F.col("size"), F.col("quality weight"))
              .where("epochs > 0 OR part > 0")
-             .select(F.col("doc_id").alias("of"), F.struct("epochs", "part", "size").alias("taken words")))
-    words = F.split(F.ltrim("text"), "[ \\t\\n\\x0B\\f\\r]+")
-    part, copies = F.col("taken words.part"), F.col("taken words.epochs") + F.when(F.col("taken words.part") > 0, 1).otherwise(0)
-    whole = (F.col("copy") <= F.col("taken words.epochs")) | (part == F.col("taken words.size"))
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(F.slice(words, 1, part.cast("int")), " "))
-    return (docs.join(taken, docs["doc_id"] == taken["of"])
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+             .select(F.struct("doc_id", "epochs", "part", "size").alias("taken words")))
+    part, epochs = F.col("taken words.part"), F.col("taken words.epochs")
+    copies = F.sequence(F.lit(1), epochs + F.when(part > 0, 1).otherwise(0))
+    whole = (F.col("copy of text") <= epochs) | (part == F.col("taken words.size"))
+    text = F.when(whole, F.col("text")).otherwise(first_words(F.when(~whole, F.col("text")), part))
+    return (docs.join(taken, docs["doc_id"] == taken["taken words.doc_id"])
+            .withColumn("copy of text", F.explode(copies))
             .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
