@@ -8,16 +8,13 @@ import os
 
 import duckdb
 
-TABLES = ("movies", "ratings", "users", "dat_lines", "vector_lines", "specimens",
-          "score_requests", "movie_factors")
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for entry in os.listdir(tables_dir):
+        name, kind = os.path.splitext(entry)
+        if kind == ".parquet":
+            path = os.path.join(tables_dir, entry, "*.parquet" if os.path.isdir(os.path.join(tables_dir, entry)) else "")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path.rstrip('/')}')")
     return con
 
 
