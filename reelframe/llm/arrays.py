@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType
 from reelframe.sources.tables import table_path
 
 #: Text bytes handled at once; a longer document is still handled whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])

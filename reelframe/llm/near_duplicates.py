@@ -124,13 +124,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return len(shingles), np.array([shingles.sum(), (shingles * (shingles >> np.uint64(7))).sum()],
                                        np.uint64).tobytes()
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                n, digest = zip(*map(identity, shingle_sets(part.column("text"), width)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n, pa.int64()),
-                                                  pa.array(digest, pa.binary())], names=["id", "n_shingles", "digest"])
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -144,9 +137,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      pa.array(least, pa.binary())], names=["id", "n_shingles", "digest", "signature"])
 
     # Equal sets are one node, named by their smallest id.
-    sketches = texts.where("id IS NOT NULL").mapInArrow(
-        sketch, "id long, n_shingles long, digest binary, signature binary")
-    sets = cut_lineage(sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    sketches = cut_lineage(texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, signature binary"))
+    sets = cut_lineage(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("digest", "n_shingles")
                        .agg(F.min_by(F.struct("id", "signature"), "id").alias("first"))
                        .select("digest", "n_shingles", "first.*"))
     bands_of = F.expr(f"transform(sequence(0, {bands - 1}), i -> "
@@ -184,7 +176,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .join(groups, F.col("node") == F.col("id"), "left")
              .select("digest", "n_shingles", F.coalesce("component", "node").alias("component")))
     own = F.coalesce("component", "id")
-    return (texts.mapInArrow(sizes, "id long, n_shingles long, digest binary").join(nodes, ["digest", "n_shingles"], "left")
+    return (sketches.drop("signature").join(nodes, ["digest", "n_shingles"], "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), own).alias("component_id"),
                     (F.col("id").isNull() | (F.col("id") == own)).alias("kept")))
 
