@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators import recommendation as RC
-from reelframe.session import job_folder
+from reelframe.operators.classification import hash_split
+from reelframe.operators.similarity import similar_items
+from reelframe.session import cut_lineage, job_folder
 from reelframe.sources import tables as T
 
 RANK = 5
 REG = 1.0
 ITERATIONS = 10
+#: Regularisations that the tuning job compares.
+REGULARISATIONS = (1.0, 3.0, 10.0, 30.0)
+SPLIT_SEED, TRAIN_FRACTION = 11, 0.6
+#: A held-out rating from which on a viewer counts as liking the movie.
+LIKED = 4.0
 
 
 def rated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,8 +32,12 @@ def rated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("user_id", "movie_id", "rating"))
 
 
-def half_step_user_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RC.ridge_step(rated_rows(spark, tables_dir), T.movie_factors(spark, tables_dir),
+def half_step_user_factors(spark: SparkSession, tables_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """User factors against the saved movie factors; with ``wanted``, only for its ``user_id`` values."""
+    ratings = rated_rows(spark, tables_dir)
+    if wanted is not None:
+        ratings = ratings.join(wanted.select("user_id").distinct(), "user_id", "left_semi")
+    return RC.ridge_step(ratings, T.movie_factors(spark, tables_dir),
                          "user_id", "movie_id", RANK, REG)
 
 
@@ -80,16 +91,20 @@ MOVIE_FACTOR_GRAM_SQL = ("SELECT count(*) AS n_rows, [" + ", ".join(
 def predict_requested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Half-step prediction for every scorable request; others give no row."""
     requests = T.score_requests(spark, tables_dir).select("request_id", "user_id", "movie_id")
-    return RC.predict(requests, half_step_user_factors(spark, tables_dir),
+    return RC.predict(requests, half_step_user_factors(spark, tables_dir, requests),
                       T.movie_factors(spark, tables_dir)) \
         .select("request_id", "user_id", "movie_id", "prediction")
 
 
 def unscorable_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests missing a user factor or a movie factor, with the missing side named."""
+    """Requests missing a user factor or a movie factor, with the missing side named.
+
+    A user has a factor if a rating of theirs names a movie with one, so nothing is solved.
+    """
     requests = T.score_requests(spark, tables_dir).select("request_id", "user_id", "movie_id")
-    users = half_step_user_factors(spark, tables_dir).select("user_id", F.lit(True).alias("_u"))
     movies = T.movie_factors(spark, tables_dir).select("movie_id", F.lit(True).alias("_m"))
+    users = (rated_rows(spark, tables_dir).join(requests, "user_id", "left_semi")
+             .join(movies, "movie_id", "left_semi").select("user_id", F.lit(True).alias("_u")).distinct())
     flagged = (requests.join(users, "user_id", "left").join(movies, "movie_id", "left")
                .select("request_id", F.col("_u").isNull().alias("no_user_factor"),
                        F.col("_m").isNull().alias("no_movie_factor")))
@@ -116,8 +131,7 @@ def top_movies_for_requested_users(spark: SparkSession, tables_dir: str, n: int
     per-user top ``n`` is a partial window-group limit.  This is the blocked
     scheme MLlib uses to recommend for all users.
     """
-    users = (half_step_user_factors(spark, tables_dir)
-             .join(T.score_requests(spark, tables_dir).select("user_id").distinct(), "user_id", "left_semi"))
+    users = half_step_user_factors(spark, tables_dir, T.score_requests(spark, tables_dir))
     movies = (T.movie_factors(spark, tables_dir)
               .join(T.movies(spark, tables_dir).select("movie_id"), "movie_id", "left_semi"))
     rated = T.ratings(spark, tables_dir).select("user_id", "movie_id")
@@ -161,3 +175,91 @@ def als_training_curve(spark: SparkSession, tables_dir: str, state_dir: str | No
         step = RC.objective(rows, users, movies, REG).select(F.lit(it).alias("iteration"), "*")
         curve = step if curve is None else curve.unionByName(step)
     return curve
+
+
+def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated rows with ``is_train``, fixed by the (user, movie) pair, so repeats stay on one side."""
+    pair = F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
+    return (hash_split(rated_rows(spark, tables_dir).withColumn("_pair", pair), "_pair", SPLIT_SEED, TRAIN_FRACTION)
+            .drop("_pair"))
+
+
+def als_regularisation_search(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                              regs: tuple[float, ...] = REGULARISATIONS) -> DataFrame:
+    """Held-out error of the factor model under several regularisations, and of the plain mean.
+
+    All models are trained side by side over the same blocks of ratings and
+    scored in one pass over the held-out rows.
+    """
+    rows = cut_lineage(split_ratings(spark, tables_dir))
+    train, test = rows.filter("is_train"), rows.filter(~F.col("is_train"))
+    users, movies = RC.fit_als(train, state_dir or job_folder(spark, "als-search"), rank=RANK, iterations=ITERATIONS,
+                               reg=regs, start=T.movie_factors(spark, tables_dir))
+    mean = train.agg(F.avg("rating").alias("_mean"))
+    scored = (test.join(users.select("user_id", F.col("factors").alias("_x")), "user_id")
+              .join(movies.select("movie_id", F.col("factors").alias("_y")), "movie_id")
+              .crossJoin(F.broadcast(mean)))  # one row
+
+    def rmse(prediction):
+        return F.sqrt(F.avg((F.col("rating") - prediction) ** 2))
+
+    def dot(number: int):
+        return sum((F.col("_x")[i] * F.col("_y")[i] for i in range(number * RANK, (number + 1) * RANK)), F.lit(0.0))
+
+    errors = scored.agg(F.count(F.lit(1)).alias("n_scored"), rmse(F.col("_mean")).alias("mean_rmse"),
+                        F.array(*[F.struct(rmse(dot(i)).alias("rmse"), F.lit(float(reg)).alias("regularisation"))
+                                  for i, reg in enumerate(regs)]).alias("models"))
+    best = F.array_min("models")["regularisation"]
+    return (errors.crossJoin(test.agg(F.count(F.lit(1)).alias("n_test")))  # one row each
+            .select("n_test", "n_scored", "mean_rmse", best.alias("_best"), F.inline("models"))
+            .select("regularisation", "n_test", "n_scored", "rmse", "mean_rmse",
+                    ((F.col("n_scored") > 0) & (F.col("regularisation") == F.col("_best"))).alias("best")))
+
+
+def recommendation_ranking_quality(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                                   n: int = 10) -> DataFrame:
+    """How many held-out favourites a top-ten list finds: the factor model against plain bestsellers.
+
+    Both methods rank the movies that have a factor and that the viewer has
+    no training row of.  Bestsellers are ranked like factors of length one.
+    """
+    rows = cut_lineage(split_ratings(spark, tables_dir))
+    train = rows.filter("is_train")
+    users, movies = RC.fit_als(train, state_dir or job_folder(spark, "als-ranking"), rank=RANK, iterations=ITERATIONS,
+                               reg=REG, start=T.movie_factors(spark, tables_dir))
+    liked = cut_lineage(rows.filter(~F.col("is_train") & (F.col("rating") >= LIKED)).select("user_id", "movie_id").distinct()
+                        .join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi"))
+    asked = users.join(liked, "user_id", "left_semi")
+    sold = train.groupBy("movie_id").agg(F.array(F.count(F.lit(1)).cast("double")).alias("factors"))
+    lists = {"factors": RC.recommend_blocked(asked, movies, train, n, decimals=6),
+             "popular": RC.recommend_blocked(asked.select("user_id", F.array(F.lit(1.0)).alias("factors")),
+                                             sold.join(movies, "movie_id", "left_semi"), train, n, rank=1)}
+    result = None
+    for method, found in lists.items():
+        hits = liked.join(found.select("user_id", "movie_id", F.lit(1).alias("hit")), ["user_id", "movie_id"], "left")
+        per_user = hits.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked"), F.count("hit").alias("hits"))
+        counts = per_user.agg(F.count(F.lit(1)).alias("n_users"), F.coalesce(F.sum("liked"), F.lit(0)).alias("n_liked"),
+                              F.coalesce(F.sum("hits"), F.lit(0)).alias("n_hits"), F.count_if(F.col("hits") > 0).alias("_hit"))
+        row = counts.select(F.lit(method).alias("method"), "n_users", "n_liked", "n_hits",
+                            F.try_divide("n_hits", "n_liked").alias("recall"),
+                            F.try_divide("_hit", "n_users").alias("hit_rate"))
+        result = row if result is None else result.unionByName(row)
+    return result
+
+
+def similar_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For every rated movie, the ``n`` movies rated most alike by the same viewers."""
+    values = rated_rows(spark, tables_dir).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value"))
+    return similar_items(values, "user_id", "movie_id", n)
+
+
+SIMILAR_MOVIES_SQL = """
+WITH v AS (SELECT user_id, movie_id, avg(rating) AS value FROM ratings WHERE rating IS NOT NULL GROUP BY ALL),
+norms AS (SELECT movie_id, sqrt(sum(value * value)) AS norm FROM v GROUP BY movie_id),
+scaled AS (SELECT user_id, movie_id, value / norm AS value FROM v JOIN norms USING (movie_id) WHERE norm > 0),
+pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.value * b.value) AS similarity
+          FROM scaled a JOIN scaled b ON a.user_id = b.user_id AND a.movie_id != b.movie_id GROUP BY ALL)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS pos,
+       similar_id, similarity
+FROM pairs QUALIFY pos <= 10
+"""

@@ -8,6 +8,7 @@ import pytest
 
 from reelframe.operators import classification as CL
 from reelframe.operators import recommendation as RC
+from reelframe.operators.similarity import similar_items
 from reelframe.plans import classifiers as K
 from reelframe.plans import clusters as CS
 from reelframe.plans import recommender as R
@@ -229,20 +230,109 @@ def test_tree_feature_importances(spark, data_root):
     assert sum(r.n_splits for r in rows) <= 2 ** 5 - 1
 
 
-def test_partitioned_half_step_with_salted_heavy_keys(spark, data_root):
+def test_half_step_of_keys_that_span_blocks(spark, monkeypatch):
+    """One movie with most of the ratings, solved in several blocks, for two models side by side."""
+    rng = np.random.default_rng(3)
+    rows = [(int(u), int(m), float(rng.integers(1, 6))) for u in range(400) for m in {1, *rng.integers(1, 40, 2)}]
+    ratings = spark.createDataFrame([*rows, rows[0]], "user_id long, movie_id long, rating double")
+    factors = {u: rng.normal(size=10) for u in range(0, 400, 2)}
+    users = spark.createDataFrame([(u, v.tolist()) for u, v in factors.items()], "user_id long, factors array<double>")
+    monkeypatch.setattr(RC, "RATINGS_PER_BLOCK", 100)
+    blocks = RC.rating_blocks(ratings, "movie_id", "user_id")
+    assert blocks.any_split and blocks.rows.filter("movie_id = 1").select("block").distinct().count() > 3
+    got = {r.movie_id: r for r in RC.half_step(blocks, users, 5, (1.0, 7.0)).collect()}
+    for movie in {m for _, m, _ in rows}:
+        own = [(factors[u], v) for u, m, v in [*rows, rows[0]] if m == movie and u in factors]
+        if not own:
+            assert movie not in got
+            continue
+        want = []
+        for k, reg in enumerate((1.0, 7.0)):
+            y = np.array([f[5 * k:5 * k + 5] for f, _ in own])
+            want.extend(np.linalg.solve(y.T @ y + reg * np.eye(5), y.T @ np.array([v for _, v in own])))
+        assert got[movie].n_rows == len(own) and got[movie].factors == pytest.approx(want, rel=1e-9, abs=1e-12)
+    assert RC.half_step(blocks, users.limit(0), 5, (1.0, 7.0)).collect() == []
+
+
+def _numpy_split_and_fit(tables, reg, rounds=10):
+    con = duckdb.connect()
+    rows = con.execute(f"""SELECT user_id, movie_id, rating, CAST(('0x' || substr(md5('11:' || user_id || ':' || movie_id), 1, 8))
+                           AS BIGINT) / 4294967296.0 < 0.6 FROM '{tables}/ratings.parquet' WHERE rating IS NOT NULL""").fetchall()
+    movies = {m: np.array(f) for m, f in con.execute(f"SELECT * FROM '{tables}/movie_factors.parquet'").fetchall()}
+    train = [r[:3] for r in rows if r[3]]
+
+    def solve(known, key, other):
+        sums = {}
+        for r in train:
+            if r[other] in known:
+                y, s = known[r[other]], sums.setdefault(r[key], [reg * np.eye(5), np.zeros(5)])
+                s[0] += np.outer(y, y)
+                s[1] += r[2] * y
+        return {k: np.linalg.solve(*s) for k, s in sums.items()}
+
+    for _ in range(rounds):
+        users = solve(movies, 0, 1)
+        movies = solve(users, 1, 0)
+    return train, [r[:3] for r in rows if not r[3]], users, movies
+
+
+def test_regularisation_search_matches_numpy(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    got = {r.regularisation: r for r in R.als_regularisation_search(spark, tables).collect()}
+    want = {}
+    for reg in R.REGULARISATIONS:
+        train, test, users, movies = _numpy_split_and_fit(tables, reg)
+        scored = [(v, users[u] @ movies[m]) for u, m, v in test if u in users and m in movies]
+        mean = np.mean([r[2] for r in train])
+        want[reg] = np.sqrt(np.mean([(v - p) ** 2 for v, p in scored]))
+        assert (got[reg].n_test, got[reg].n_scored) == (len(test), len(scored))
+        assert got[reg].rmse == pytest.approx(want[reg], rel=1e-6)
+        assert got[reg].mean_rmse == pytest.approx(np.sqrt(np.mean([(v - mean) ** 2 for v, _ in scored])))
+    assert [r for r in got if got[r].best] == [min(want, key=want.get)]
+
+
+def test_ranking_quality_matches_numpy(spark, data_root):
     tables = f"{data_root}/sf0.001"
-    rows = R.rated_rows(spark, tables)
-    movies = spark.read.parquet(f"{tables}/movie_factors.parquet")
-    salts = RC.heavy_key_salts(rows, "movie_id", 64)
-    assert salts and max(salts.values()) > 1
-    by_movie = RC.partition_rows(rows, "movie_id", "user_id", salts, 64)
-    try:
-        got = {r.user_id: (np.array(r.factors), r.n_rows) for r in
-               RC.ridge_step_partitioned(by_movie, movies, "user_id", "movie_id", salts).collect()}
-    finally:
-        by_movie.unpersist()
-    want = {r.user_id: (np.array(r.factors), r.n_rows) for r in
-            RC.ridge_step(rows, movies, "user_id", "movie_id").collect()}
-    assert set(got) == set(want)
-    assert all(got[u][1] == want[u][1] and np.allclose(got[u][0], want[u][0], rtol=1e-9, atol=1e-12)
-               for u in want)
+    train, test, users, movies = _numpy_split_and_fit(tables, 1.0)
+    liked = {(u, m) for u, m, v in test if v >= 4 and u in users and m in movies}
+    seen, sold = {}, dict.fromkeys(movies, 0)
+    for u, m, _ in train:
+        seen.setdefault(u, set()).add(m)
+        if m in sold:
+            sold[m] += 1
+    for r in R.recommendation_ranking_quality(spark, tables).collect():
+        score = (lambda u, m: round(float(users[u] @ movies[m]), 6)) if r.method == "factors" else lambda u, m: sold[m]
+        hits = []
+        for u in {u for u, _ in liked}:
+            best = sorted((m for m in movies if m not in seen[u]), key=lambda m: (-score(u, m), m))[:10]
+            hits += [(u, m) for m in best if (u, m) in liked]
+        n_users = len({u for u, _ in liked})
+        assert (r.n_users, r.n_liked, r.n_hits) == (n_users, len(liked), len(hits))
+        assert (r.recall, r.hit_rate) == pytest.approx((len(hits) / len(liked), len({u for u, _ in hits}) / n_users))
+
+
+def test_similar_items_of_a_heavy_user(spark):
+    """Equals comparing all pairs, while one user's items are dealt into many chunks."""
+    rng = np.random.default_rng(9)
+    values = {(0, int(m)): float(rng.integers(1, 6)) for m in range(60)}
+    values |= {(int(u), int(m)): float(rng.integers(0, 6)) for u in range(1, 80) for m in rng.integers(0, 70, 5)}
+    table = spark.createDataFrame([(*k, v) for k, v in values.items()], "user_id long, movie_id long, value double")
+    matrix = np.zeros((70, 80))
+    for (u, m), v in values.items():
+        matrix[m, u] = v
+    scaled = matrix / np.maximum(np.linalg.norm(matrix, axis=1), 1e-300)[:, None]
+    rated = np.zeros((70, 80))
+    for u, m in values:
+        rated[m, u] = 1
+    meet = (rated @ rated.T > 0) & (matrix.any(axis=1)[:, None] & matrix.any(axis=1))
+    for chunk in (4, 256):
+        got = {}
+        for r in similar_items(table, "user_id", "movie_id", 10, chunk).collect():
+            got.setdefault(r.movie_id, {})[r.pos] = r
+        for m in range(70):
+            want = sorted((float(scaled[m] @ scaled[k]) for k in range(70)
+                           if k != m and meet[m, k]), reverse=True)[:10]
+            own = got.get(m, {})
+            assert sorted(own) == list(range(1, len(want) + 1))
+            assert [own[p].similarity for p in sorted(own)] == pytest.approx(want, abs=1e-12)
+            assert len({r.similar_id for r in own.values()} - {m}) == len(own)
