@@ -2,7 +2,8 @@
 
 Runs one job over the tables in ``--tables`` and performs its output step:
 text lines, typed tables with a quarantine, saved models, or a printed
-figure.  Without ``--out`` the result's first rows are shown.  Long-running
+figure.  Without ``--out`` every row of the result is printed, as the lines
+that ``--out`` would hold or as tuples.  Long-running
 jobs keep their state under ``--state`` (default: a new folder under the
 session's ``spark.checkpoint.dir``), so a rerun with the same ``--state``
 resumes.
@@ -16,7 +17,17 @@ import sys
 from pyspark.sql import functions as F
 
 from reelframe.operators import classification as CL
-from reelframe.plans import approximate, catalog, classifiers, clusters, incremental, ingest, quality, recommender
+from reelframe.plans import (
+    approximate,
+    catalog,
+    classifiers,
+    clusters,
+    colon_files,
+    incremental,
+    ingest,
+    quality,
+    recommender,
+)
 from reelframe.session import build_session, job_folder
 from reelframe.sources import raw_drop as R
 from reelframe.sources import sinks as S
@@ -28,7 +39,11 @@ from reelframe.streaming import jobs as streams
 
 def _lines(render):
     def write(spark, tables, df, out):
-        S.write_lines(render(df), out)
+        if out:
+            S.write_lines(render(df), out)
+        else:
+            S.print_lines(render(df))
+    write.prints = True
     return write
 
 
@@ -46,6 +61,9 @@ def _print_accuracy(spark, tables, df, out):
     print(f"accuracy={row['accuracy']} n_test={row['n_test']} n_correct={row['n_correct']}")
 
 
+_print_accuracy.prints = True
+
+
 def _loaded(source_file, loader):
     def write(spark, tables, df, out):
         R.write_loaded_file(loader(T.dat_lines(spark, tables), source_file), source_file,
@@ -89,6 +107,9 @@ JOBS = {
     "cogroup_preview": (catalog.cogroup_preview,
                         _lines(lambda d: S.cogroup_text(d, "movie_id", {"movies": MOVIE_BAG,
                                                                         "ratings": RATING_BAG}))),
+    "lowest_rated_raters_from_files": (colon_files.lowest_rated_raters_from_files,
+                                       _lines(lambda d: S.tuple_lines(d, "user_id"))),
+    "catalog_file_as_tuples": (colon_files.catalog_file_as_tuples, _lines(lambda d: d.select("tuple"))),
     "movie_rating_cogroup": (catalog.movie_rating_cogroup, None),
     "formatted_catalog": (catalog.formatted_catalog, _lines(lambda d: S.tuple_lines(d, "title", "genres"))),
     "latest_rating_per_pair": (catalog.latest_rating_per_pair, _table(["user_id", "movie_id"])),
@@ -110,7 +131,10 @@ JOBS = {
     "cluster_report_lines": (clusters.cluster_report_lines, _lines(lambda d: d.select("line"))),
     "kmeans_assignments": (clusters.kmeans_assignments,
                            _lines(lambda d: S.tuple_lines(d, "item_id", "cluster"))),
+    "kmeans_assignments_in_order": (clusters.kmeans_assignments_in_order,
+                                    _lines(lambda d: S.tuple_lines(d, "item_id", "cluster"))),
     "kmeans_fixed_start": (clusters.kmeans_fixed_start, None),
+    "kmeans_fixed_start_scaled": (clusters.kmeans_fixed_start_scaled, None),
     "rating_vector_clusters": (clusters.rating_vector_clusters, None),
     "als_factorise": (recommender.als_factorise, _factors),
     "als_predictions": (recommender.als_predictions, None),
@@ -163,6 +187,11 @@ JOBS = {
     "als_item_half_step": (recommender.als_item_half_step, _table(["movie_id"])),
     "als_objective": (recommender.als_objective, None),
     "als_training_curve": (recommender.als_training_curve, None),
+    "als_regularisation_search": (recommender.als_regularisation_search, None),
+    "recommendation_ranking_quality": (recommender.recommendation_ranking_quality, None),
+    "similar_movies": (recommender.similar_movies, _table(["movie_id", "pos"])),
+    "rating_events_stream_current": (streams.rating_events_stream_current, _table(["user_id", "movie_id"])),
+    "sample_lines_stream_classify": (streams.sample_lines_stream_classify, None),
     "lookup_movie_factors": (recommender.lookup_movie_factors, None),
     "movie_factor_gram": (recommender.movie_factor_gram, None),
     "unscorable_requests": (recommender.unscorable_requests, None),
@@ -171,7 +200,9 @@ JOBS = {
     "approx_user_activity_quantiles": (approximate.approx_user_activity_quantiles, None),
 }
 
-STATEFUL = {"als_factorise", "als_predictions", "als_training_curve", "movie_stats_upsert", "ratings_stream_latest",
+STATEFUL = {"als_factorise", "als_predictions", "als_training_curve", "als_regularisation_search",
+            "recommendation_ranking_quality", "rating_events_stream_current", "sample_lines_stream_classify",
+            "movie_stats_upsert", "ratings_stream_latest",
             "ratings_stream_movie_stats", "ratings_stream_daily_counts", "ratings_stream_quarantine",
             "ratings_stream_dedup", "ratings_stream_lowest_action_war", "dat_lines_stream_load",
             "score_requests_stream_predictions"}
@@ -187,14 +218,22 @@ STREAM_RUNNERS = {
     "ratings_stream_lowest_action_war": streams.run_ratings_lowest_action_war,
     "dat_lines_stream_load": streams.run_dat_lines_load,
     "score_requests_stream_predictions": streams.run_score_requests,
+    "rating_events_stream_current": streams.run_rating_events,
+    "sample_lines_stream_classify": streams.run_sample_lines_classify,
 }
 
 
+# Jobs that can read text files instead of the table of their lines.
+FILE_JOBS = {"lowest_rated_raters_from_files": colon_files.lowest_rated_raters,
+             "catalog_file_as_tuples": colon_files.catalog_tuples}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reelframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS), metavar="JOB",
                         help="one of: " + ", ".join(sorted(JOBS)))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    parser.add_argument("--tables", help="folder holding <table>.parquet files")
+    parser.add_argument("--files", help="jobs on colon-separated text: folder holding movies.dat, users.dat, ratings.dat")
     parser.add_argument("--out", help="output folder for the job's output step")
     parser.add_argument("--state", help="state folder for resumable jobs")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; default: from spark-submit")
@@ -202,22 +241,27 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--follow", action="store_true",
                         help="stream jobs: keep running, one micro-batch per trigger interval")
     args = parser.parse_args(argv)
+    if not args.tables and not (args.files and args.job in FILE_JOBS):
+        parser.error("--tables is required")
     spark = build_session(f"reelframe-{args.job}", master=args.master)
     job, write = JOBS[args.job]
     if args.job in STREAM_RUNNERS and (args.source or args.follow):
         state = args.state or job_folder(spark, args.job)
         df = STREAM_RUNNERS[args.job](spark, args.tables, state, source_dir=args.source,
                                       keep_running=args.follow)
+    elif args.files and args.job in FILE_JOBS:
+        names = ("movies", "users", "ratings")
+        df = FILE_JOBS[args.job](colon_files.read_files(spark, **{n: f"{args.files}/{n}.dat" for n in names}))
     elif args.job in STATEFUL:
         df = job(spark, args.tables, state_dir=args.state)
     else:
         df = job(spark, args.tables)
-    if write is _print_accuracy:
+    if getattr(write, "prints", False):
         write(spark, args.tables, df, args.out)
     elif args.out:
         (write or _table())(spark, args.tables, df, args.out)
     else:
-        df.show(20, truncate=False)
+        S.dump(df)
     return 0
 
 

@@ -56,16 +56,24 @@ def strip_trailing(col, chars: str = " \r") -> Column:
     return F.regexp_replace(_col(col), "[" + klass + r"]+\z", "")
 
 
-def format_tuple(*cols) -> Column:
-    """Render values as ``(a,b,...)`` with no quoting; null prints as ``null``.
+def format_tuple(*cols, null: str = "null") -> Column:
+    """Render values as ``(a,b,...)`` with no quoting; null prints as ``null`` or what is given for it.
 
     Nest calls to print nested tuples.  Each field is coalesced first because
     ``concat_ws`` would silently skip nulls and shift later fields.
     """
-    parts = [F.coalesce(_col(c).cast("string"), F.lit("null")) for c in cols]
+    parts = [F.coalesce(_col(c).cast("string"), F.lit(null)) for c in cols]
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
 
 
+# The three recognised genre strings and their rewritten forms (spacing is exact).
+GENRE_FORMS = {
+    "Children's": "1) Children's",
+    "Animation|Children's": "1) Children's &  2) Animation",
+    "Children's|Adventure|Animation": "1) Children's, 2) Adventure & 3) Animation ",
+}
+
+
 def format_genres(col, tag) -> Column:
     """Rewrite the three children's genre strings as numbered lists ending in ``tag``.
 
@@ -74,15 +82,10 @@ def format_genres(col, tag) -> Column:
     """
     c = _col(col)
     t = tag if isinstance(tag, Column) else F.lit(tag)
-    # The three recognised genre strings and their rewritten forms (spacing is exact).
-    children = "Children's"
-    animation_children = "Animation|Children's"
-    children_adventure_animation = "Children's|Adventure|Animation"
-    return (F.when(c == children, F.concat(F.lit("1) Children's"), t))
-            .when(c == animation_children, F.concat(F.lit("1) Children's &  2) Animation"), t))
-            .when(c == children_adventure_animation,
-                  F.concat(F.lit("1) Children's, 2) Adventure & 3) Animation "), t))
-            .otherwise(c))
+    result = c
+    for genres, form in GENRE_FORMS.items():
+        result = F.when(c == genres, F.concat(F.lit(form), t)).otherwise(result)
+    return result
 
 
 def hash_fraction(id_col, seed: int) -> Column:

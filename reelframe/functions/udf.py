@@ -1,8 +1,8 @@
-"""Registering Python functions for use in SQL and DataFrame projections.
+"""Registering functions that queries call by name.
 
-Built-in expressions are preferred everywhere; a registered Python function
-is for logic that has no built-in form.  Functions are registered with Arrow
-transfer, so rows cross to the Python worker in batches.
+``register_sql`` names a SQL expression, which Spark compiles into the query
+that calls it.  ``register_udf`` is for logic that has no built-in form:
+rows cross to a Python worker in Arrow batches.
 """
 
 from __future__ import annotations
@@ -22,3 +22,8 @@ def register_udf(spark: SparkSession, name: str, fn: Callable, return_type: Data
     udf = F.udf(fn, return_type, useArrow=True)
     spark.udf.register(name, udf)
     return udf
+
+
+def register_sql(spark: SparkSession, name: str, parameters: str, returns: str, expression: str) -> None:
+    """Register a SQL ``expression`` over typed ``parameters`` (``"genres string, tag string"``) under ``name``."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS {returns} RETURN {expression}")

@@ -31,10 +31,6 @@ from pyspark.sql import functions as F
 
 from reelframe.session import cut_lineage
 
-# Largest K x D a dense centre model may have; the centres are inlined into
-# the assignment expression.
-MAX_CENTRE_VALUES = 1_000_000
-
 
 def squared_distance(features: Column, centre: Column) -> Column:
     diffs = F.zip_with(features, centre, lambda a, b: (a - b) * (a - b))
@@ -50,22 +46,20 @@ def nearest(distances: Sequence[Column]) -> Column:
 class Centres:
     """A dense k-means model: one centre per cluster index.
 
-    Assignment runs in Arrow batches (``nearest_column``); the centre of a
-    given cluster enters expressions as one nested-array literal, so plans
-    stay small whatever K and D are.
+    Assignment runs in Arrow batches (``nearest_column``); the centres join
+    assigned points as a table, so plans stay small whatever K and D are.
     """
 
     def __init__(self, centres: Sequence[Sequence[float]]):
         self.centres = [[float(v) for v in c] for c in centres]
-        if len(self.centres) * max((len(c) for c in self.centres), default=0) > MAX_CENTRE_VALUES:
-            raise ValueError("centre model too large to inline")
 
     @property
     def k(self) -> int:
         return len(self.centres)
 
-    def literal(self) -> Column:
-        return F.lit(self.centres).cast("array<array<double>>")
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per centre: ``cluster``, ``centre``."""
+        return spark.createDataFrame(list(enumerate(self.centres)), "cluster int, centre array<double>")
 
     def nearest_column(self, features: Column) -> Column:
         """Index of the nearest centre, ties to the lowest index.
@@ -82,17 +76,16 @@ class Centres:
 
     def with_cost(self, points: DataFrame, features_col: str = "features") -> DataFrame:
         """Points with ``cluster`` and ``sq_distance`` to that centre."""
-        assigned = self.assign(points, features_col)
-        own = self.centre_column(F.col("cluster"))
-        return assigned.withColumn("sq_distance", squared_distance(F.col(features_col), own))
+        return (self.with_centre(self.assign(points, features_col))
+                .withColumn("sq_distance", squared_distance(F.col(features_col), F.col("centre"))).drop("centre"))
 
-    def centre_column(self, cluster: Column) -> Column:
-        return F.element_at(self.literal(), cluster + 1)
+    def with_centre(self, assigned: DataFrame) -> DataFrame:
+        """Assigned points with the ``centre`` of their ``cluster``."""
+        return assigned.join(self.table(assigned.sparkSession), "cluster")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the centres under ``<path>/centres`` (which must not exist yet)."""
-        rows = [(i, c) for i, c in enumerate(self.centres)]
-        spark.createDataFrame(rows, "cluster int, centre array<double>").coalesce(1) \
+        self.table(spark).coalesce(1) \
             .write.mode("errorifexists").parquet(f"{path.rstrip('/')}/centres")
 
     @classmethod
@@ -101,6 +94,37 @@ class Centres:
         return cls([r["centre"] for r in rows])
 
 
+class Scaling:
+    """Mean and standard deviation of each feature, to give all the same weight."""
+
+    def __init__(self, means: Sequence[float], deviations: Sequence[float]):
+        self.means, self.deviations = [float(v) for v in means], [float(v) for v in deviations]
+
+    @classmethod
+    def of(cls, points: DataFrame, features_col: str = "features") -> "Scaling":
+        """Measured in one pass; partial results of map tasks are merged.  A constant feature has deviation 0."""
+        metrics = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector(features_col))
+        found = points.groupBy(F.lit(1)).agg(metrics.alias("m")).select("m.*").first()
+        if found is None:
+            return cls([], [])
+        return cls(found["mean"], [s if a < b else 0.0 for s, a, b in zip(found["std"], found["min"], found["max"])])
+
+    def apply(self, points: DataFrame, features_col: str = "features", out_col: str = "scaled") -> DataFrame:
+        """``points`` with standardised features in ``out_col``; constant features become 0."""
+        means, factors = F.array(*map(F.lit, self.means)), F.array(*[F.lit(1 / d if d else 0.0) for d in self.deviations])
+        centred = F.zip_with(F.col(features_col), means, lambda x, mean: x - mean)
+        return points.withColumn(out_col, F.zip_with(centred, factors, lambda x, factor: x * factor))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save under ``<path>/scaling``, beside the centres."""
+        spark.createDataFrame([(self.means, self.deviations)], "means array<double>, deviations array<double>") \
+            .coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/scaling")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scaling":
+        return cls(*spark.read.parquet(f"{path.rstrip('/')}/scaling").first())
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """Give an iterated input at least one partition per core (small files read as one)."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -174,6 +198,8 @@ def fit_mllib(points: DataFrame, k: int = 10, max_iter: int = 20, seed: int = 1,
     """``pyspark.ml`` k-means (k-means|| start, fixed seed) on raw features."""
     data = points.select(array_to_vector(F.col(features_col)).alias("_v")).persist()
     try:
+        if data.isEmpty():
+            return Centres([])
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_v",
                        predictionCol="_c").fit(data)
     finally:

@@ -44,13 +44,30 @@ def first_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 def nest_rows(df: DataFrame, key: str, fields: Sequence[str], bag: str) -> DataFrame:
     """One row per ``key`` with all of its rows as an array of structs.
 
-    The bag is sorted so that the output is repeatable; the aggregation is
-    partial, so map tasks pre-combine before the shuffle.  A whole group ends
+    The order within a bag is open.  The aggregation is partial, so map tasks
+    pre-combine before the shuffle.  A whole group ends
     up in one array value, which cannot spill: use it only where the nested
     rows are the wanted result.
     """
-    return (df.groupBy(key)
-              .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(bag)))
+    return df.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias(bag))
+
+
+def numbered(df: DataFrame, order: Sequence[str], pos_col: str = "pos") -> DataFrame:
+    """``df`` in one order over all partitions, numbered from 1 without gaps.
+
+    Rows are sorted by range partition and stored; each then adds its place in
+    its partition to the number of rows in the partitions before.  The result
+    keeps those partitions, so files written from it follow the order by name.
+    """
+    ordered = cut_lineage(df.orderBy(*order)).withColumn("_part", F.spark_partition_id())
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ordered.groupBy(F.col("_part").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_of")) - F.col("_n")
+    # One row for each partition.
+    return (ordered.withColumn("_place", place)
+            .join(F.broadcast(counts.select("_of", before.alias("_before"))), F.col("_part") == F.col("_of"))
+            .withColumn(pos_col, F.col("_before") + F.col("_place") + 1)
+            .drop("_part", "_of", "_before", "_place"))
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions import format_tuple
 from reelframe.operators import clustering as KM
-from reelframe.operators.relational import first_n_per_group
+from reelframe.operators.relational import first_n_per_group, numbered
 from reelframe.session import job_folder
 from reelframe.sources import tables as T
 from reelframe.sources.text import parse_item_vectors
@@ -45,13 +45,33 @@ def kmeans_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centres.assign(points).select("line_id", "item_id", "cluster")
 
 
+def kmeans_assignments_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point of the deterministic k-means in cluster order, with its place in the whole listing."""
+    return numbered(kmeans_fixed_start(spark, tables_dir), ["cluster", "item_id", "line_id"]).select(
+        "pos", "line_id", "item_id", "cluster")
+
+
+def kmeans_fixed_start_scaled(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The deterministic k-means on standardised features, which no feature's unit or offset can sway.
+
+    The centres and the scaling that they belong to are saved together in
+    ``model_dir``, if given.
+    """
+    points = vector_points(spark, tables_dir)
+    scaling = KM.Scaling.of(points)
+    scaled = scaling.apply(points).select("line_id", "item_id", F.col("scaled").alias("features"))
+    centres = fit_fixed_start(scaled)
+    if model_dir:
+        centres.save(spark, model_dir)
+        scaling.save(spark, model_dir)
+    return centres.assign(scaled).select("line_id", "item_id", "cluster")
+
+
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final centres (index 0..K-1) and the number of points in each."""
     points, centres = _fixed_clusters(spark, tables_dir)
     sizes = centres.assign(points).groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"))
-    model = spark.createDataFrame([(i, c) for i, c in enumerate(centres.centres)],
-                                  "cluster int, centre array<double>")
-    return (model.join(sizes, "cluster", "left")
+    return (centres.table(spark).join(sizes, "cluster", "left")
             .select("cluster", "centre", F.coalesce("n_points", F.lit(0)).alias("n_points")))
 
 
@@ -118,9 +138,7 @@ def kmeans_assignments(spark: SparkSession, tables_dir: str, seed: int = 1) -> D
     """Every point with its cluster and that cluster's centre, from ``pyspark.ml`` k-means."""
     points = vector_points(spark, tables_dir)
     centres = KM.fit_mllib(points, K, MAX_ITER, seed)
-    assigned = centres.assign(points)
-    return assigned.select("line_id", "item_id", "cluster",
-                           centres.centre_column(F.col("cluster")).alias("centre"))
+    return centres.with_centre(centres.assign(points)).select("line_id", "item_id", "cluster", "centre")
 
 
 def rating_vector_clusters(spark: SparkSession, tables_dir: str, k: int = K,

@@ -23,32 +23,31 @@ def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows flagged by each ratings check; every check appears, 0 when none.
 
     One scan and one chain of partial aggregates: rows fold into exact
-    copies (all four columns, nulls equal) with a count; the copies are
-    flagged against the user and movie keys; copies fold into (user, movie)
-    pairs, and the pairs into one row of eight counts.  A hot pair or a
-    repeated row is pre-combined in every map task.
+    copies (all four columns, nulls equal) with a count, copies into (user,
+    movie) pairs, and the pairs, flagged against the user and movie keys,
+    into one row of eight counts.  No aggregate follows the joins by key, so
+    Spark may split a popular movie's pairs over several tasks.
     """
     copies = (T.ratings(spark, tables_dir)
               .groupBy("user_id", "movie_id", "rating", "ts").agg(F.count(F.lit(1)).alias("c")))
     known_users = T.users(spark, tables_dir).select("user_id", F.lit(True).alias("_u"))
     known_movies = T.movies(spark, tables_dir).select("movie_id", F.lit(True).alias("_m"))
-    flagged = copies.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
     c = F.col("c")
 
     def rows_where(cond):
         return F.sum(F.when(cond, c).otherwise(0))
 
-    pairs = flagged.groupBy("user_id", "movie_id").agg(
+    pairs = copies.groupBy("user_id", "movie_id").agg(
         F.sum(c).alias("n"), F.sum(c - 1).alias("extra"),
         rows_where(F.col("rating").isNull()).alias("null_rating"),
         rows_where(F.col("rating").isNotNull() & ~F.col("rating").isin(list(VALID_STARS))).alias("bad_rating"),
-        rows_where(F.col("ts").isNull()).alias("null_ts"),
-        rows_where(F.col("_u").isNull()).alias("unknown_user"),
-        rows_where(F.col("_m").isNull()).alias("unknown_movie"))
-    counts = pairs.agg(
+        rows_where(F.col("ts").isNull()).alias("null_ts"))
+    flagged = pairs.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
+    counts = flagged.agg(
         F.sum("n").alias("total"), F.sum("null_rating").alias("null_rating"),
         F.sum("bad_rating").alias("bad_rating"), F.sum("null_ts").alias("null_ts"),
-        F.sum("unknown_user").alias("unknown_user"), F.sum("unknown_movie").alias("unknown_movie"),
+        F.sum(F.when(F.col("_u").isNull(), F.col("n")).otherwise(0)).alias("unknown_user"),
+        F.sum(F.when(F.col("_m").isNull(), F.col("n")).otherwise(0)).alias("unknown_movie"),
         F.sum("extra").alias("repeat"),
         F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("rerated"))
     return _counts_to_rows(counts, ["total", "null_rating", "bad_rating", "null_ts", "unknown_user",

@@ -43,8 +43,12 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int |
     write_new(df.repartition(n, *keys).sortWithinPartitions(*keys), path)
 
 
-def dump(df: DataFrame, *cols, out=print) -> None:
-    """Print every row as a ``(a,b,...)`` tuple line, streaming one partition at a time."""
-    rendered = tuple_lines(df, *(cols or df.columns))
-    for row in rendered.toLocalIterator():
+def print_lines(df: DataFrame, out=print) -> None:
+    """Print every line of a single string column, streaming one partition at a time."""
+    for row in df.toLocalIterator():
         out(row[0])
+
+
+def dump(df: DataFrame, *cols, out=print) -> None:
+    """Print every row as a ``(a,b,...)`` tuple line."""
+    print_lines(tuple_lines(df, *(cols or df.columns)), out)

@@ -20,6 +20,9 @@ SCHEMAS = {
                   "f6 double, f7 double, f8 double, f9 double, label int"),
     "score_requests": "request_id bigint, user_id bigint, movie_id bigint, requested_at timestamp_ntz",
     "movie_factors": "movie_id bigint, factors array<double>",
+    "colon_lines": "line_id bigint, source_file string, line string",
+    "rating_events": ("event_id bigint, user_id bigint, movie_id bigint, action string, rating double, "
+                      "ts bigint"),
 }
 
 
@@ -65,3 +68,7 @@ def score_requests(spark, tables_dir):
 
 def movie_factors(spark, tables_dir):
     return read_table(spark, tables_dir, "movie_factors")
+
+
+def colon_lines(spark, tables_dir):
+    return read_table(spark, tables_dir, "colon_lines")

@@ -1,18 +1,22 @@
 """Classifiers, k-means and factorisation checked against closed forms, NumPy and their laws."""
 
+import os
 from collections import defaultdict
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelframe.operators import classification as CL
+from reelframe.operators import clustering as KM
 from reelframe.operators import recommendation as RC
 from reelframe.operators.similarity import similar_items
 from reelframe.plans import classifiers as K
 from reelframe.plans import clusters as CS
 from reelframe.plans import recommender as R
 from tests.oracle import assert_same
+from tests.tables import write_tables
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -336,3 +340,47 @@ def test_similar_items_of_a_heavy_user(spark):
             assert sorted(own) == list(range(1, len(want) + 1))
             assert [own[p].similarity for p in sorted(own)] == pytest.approx(want, abs=1e-12)
             assert len({r.similar_id for r in own.values()} - {m}) == len(own)
+
+
+@pytest.fixture()
+def empty_tables(spark, scratch):
+    return write_tables(spark, scratch, specimens=[], vector_lines=[], movies=[])
+
+
+def test_models_of_empty_tables(spark, empty_tables, scratch):
+    for job in (K.naive_bayes_model, K.naive_bayes_holdout_predictions, K.naive_bayes_confusion, K.naive_bayes_score_all,
+                K.naive_bayes_class_metrics, K.classifier_model_reload, K.tree_holdout_predictions, CS.kmeans_assignments,
+                CS.movie_cluster_report, CS.kmeans_fixed_start, CS.kmeans_fixed_start_scaled, CS.kmeans_assignments_in_order,
+                CS.kmeans_model_reload, CS.cluster_report_lines, CS.cluster_genre_profile, CS.kmeans_centres):
+        assert job(spark, empty_tables).collect() == [], job.__name__
+    for job in (K.naive_bayes_holdout_accuracy, K.tree_holdout_accuracy):
+        assert tuple(job(spark, empty_tables).first()) == (None, 0, 0)
+    assert {r.importance for r in K.tree_feature_importances(spark, empty_tables).collect()} == {0.0}
+
+
+def test_assignments_in_order(spark, data_root, scratch):
+    df = CS.kmeans_assignments_in_order(spark, f"{data_root}/sf0.01")
+    rows = df.collect()
+    assert [r.pos for r in sorted(rows, key=lambda r: (r.cluster, r.item_id, r.line_id))] == list(range(1, len(rows) + 1))
+    df.selectExpr("concat(item_id, ',', cluster)").write.text(f"{scratch}/lines")
+    lines = [line for name in sorted(os.listdir(f"{scratch}/lines")) if name.startswith("part")
+             for line in open(f"{scratch}/lines/{name}").read().splitlines()]
+    assert lines == [f"{r.item_id},{r.cluster}" for r in sorted(rows, key=lambda r: r.pos)]
+
+
+def test_scaled_clusters_match_numpy_and_ignore_units(spark, data_root, scratch):
+    points = CS.vector_points(spark, f"{data_root}/sf0.01").withColumn(
+        "features", F.concat(F.slice("features", 1, 47), F.array(F.lit(0.1))))  # the last feature is constant
+    rows = sorted(points.collect(), key=lambda r: r.line_id)
+    x = np.array([r.features for r in rows])
+    deviation = x.std(axis=0, ddof=1)
+    deviation[-1] = np.inf
+    want, _, _ = _numpy_lloyd((x - x.mean(axis=0)) / deviation, ((x - x.mean(axis=0)) / deviation)[:10])
+    for factor, shift in ((1.0, 0.0), (1024.0, 64.0)):
+        moved = points.withColumn("features", F.transform("features", lambda v, i: F.when(i == 3, v * factor + shift).otherwise(v)))
+        scaling = KM.Scaling.of(moved)
+        scaled = scaling.apply(moved).select("line_id", F.col("scaled").alias("features"))
+        got = {r.line_id: r.cluster for r in CS.fit_fixed_start(scaled).assign(scaled).collect()}
+        assert [got[r.line_id] for r in rows] == list(want)
+    scaling.save(spark, scratch)
+    assert KM.Scaling.load(spark, scratch).deviations == scaling.deviations

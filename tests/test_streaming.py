@@ -7,9 +7,11 @@ from reelframe.plans import catalog as C
 from reelframe.plans import incremental as INC
 from reelframe.plans import ingest as I
 from reelframe.plans import recommender as R
+from reelframe.plans import classifiers as K
 from reelframe.streaming import jobs as J
+from reelframe.streaming.sinks import GreatestRows
 from tests.oracle import assert_same, rows_of_spark
-from tests.tables import write_part, write_parts
+from tests.tables import write_part, write_parts, write_tables
 
 
 def _shuffled_parts(rows, n_parts):
@@ -169,3 +171,52 @@ def test_streams_read_a_table_stored_as_a_folder(spark, scratch, data_root):
     as_file = J.run_ratings_movie_stats(spark, f"{data_root}/sf0.001", f"{scratch}/state-file")
     assert as_folder.count() == ratings.select("movie_id").distinct().count()
     assert sorted(as_folder.collect()) == sorted(as_file.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_change_feed_after_restart_and_redelivery(spark, data_root, scratch, folder):
+    """Events arrive in any order, some again in later batches; withdrawn pairs stay away."""
+    tables = f"{data_root}/{folder}"
+    rows = [tuple(r) for r in spark.read.parquet(f"{tables}/rating_events.parquet").collect()]
+    result = _restarted(J.run_rating_events, spark, tables, scratch, "rating_events", rows + rows[::3])
+    assert_same(result, tables, J.RATING_EVENTS_STREAM_CURRENT_SQL)
+
+
+def test_late_rating_does_not_undo_a_withdrawal(spark, scratch):
+    feed = [[(2, 1, 1, "withdraw", None, 20), (3, 2, 1, "rate", 3.0, 20)], [(1, 1, 1, "rate", 4.0, 10)],
+            [(4, 2, 1, "rate", None, 20), (3, 2, 1, "rate", 3.0, 20)]]
+    write_parts(spark, f"{scratch}/src", "rating_events", feed)
+    result = J.run_rating_events(spark, scratch, f"{scratch}/state", source_dir=f"{scratch}/src", files_per_batch=1)
+    assert rows_of_spark(result) == [(2, 1, 4, None, 20, 2)]
+
+
+def test_greatest_rows_after_snapshots(spark, scratch):
+    table = GreatestRows(f"{scratch}/t", ["k"], "k long, v long", snapshot_every=2)
+    for batch, rows in enumerate([[(1, 5), (2, 1)], [(1, 3)], [(2, 7), (2, 4)], [(1, 4), (3, None)]]):
+        for _ in range(2):  # a replay adds nothing
+            table.add(spark.createDataFrame(rows, "k long, v long"), batch)
+    assert rows_of_spark(table.rows(spark)) == [(1, 5), (2, 7), (3, None)]
+
+
+def test_sample_lines_are_classified_once(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.01"
+    rows = [tuple(r) for r in spark.read.parquet(f"{tables}/dat_lines.parquet").collect()]
+    rows.append((10 ** 9, "samples.data", "7,1.5,-1,1,1,1,1,1,1,1,2"))  # made up: a negative feature
+    result = _restarted(J.run_sample_lines_classify, spark, tables, scratch, "dat_lines", rows)
+    got = {r.line_id: r for r in result.collect()}
+    assert result.count() == len(got)
+    judged = {r.line_id: r for r in I.load_labeled_samples(spark, tables).collect()}
+    good = {i for i, r in judged.items() if r.status == "ok" and min(r.features) >= 0}
+    rejected = {r.line_id: r.status for r in J.quarantined_samples(spark, f"{scratch}/state").collect()}
+    assert rejected.pop(10 ** 9) == "negative_feature"
+    assert set(got) == good and set(rejected) == set(judged) - good
+    model = [(r.label, r.log_prior, r.log_theta) for r in K.naive_bayes_model(spark, tables).collect()]
+    for i, r in got.items():
+        scores = {label: prior + sum(a * b for a, b in zip(judged[i].features, theta)) for label, prior, theta in model}
+        assert (r.sample_id, r.label) == (judged[i].sample_id, judged[i].label)
+        assert scores[r.prediction] == pytest.approx(max(scores.values()), abs=1e-9)
+
+
+def test_no_training_rows_no_predictions(spark, data_root, scratch):
+    write_tables(spark, scratch, specimens=[], dat_lines=[(1, "samples.data", "1,1.5,1,1,1,1,1,1,1,1,2")])
+    assert J.run_sample_lines_classify(spark, scratch, f"{scratch}/state").collect() == []
