@@ -28,7 +28,7 @@ from reelframe.session import cut_lineage
 CAPACITY = 2048
 END_OF_TEXT = 1
 #: Words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 400_000
 #: Pieces that one task ranks at a time.
 ROWS_PER_CELL = 50_000
 
