@@ -81,13 +81,25 @@ def least_matches(size: int, similarity: float, give_up: float = GIVE_UP) -> np.
     return np.array(needed)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` materialised without its lineage, and executors' disks cleared of the shuffles behind it.
+
+    Spark removes a shuffle's files once the driver's garbage collector finds
+    that nothing refers to it, which in a driver with little to do may take
+    longer than the whole job; so the collector is asked to run.
+    """
+    df = cut_lineage(df)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each id over ``links`` (a, b): rows (id, component).
 
     Links are turned towards smaller ids by alternating stars until nothing
     changes; the number of rounds grows with the logarithm of a chain's length.
     """
-    edges, before = cut_lineage(links.where("a != b").select(
+    edges, before = stored(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -96,7 +108,7 @@ def components(links: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.least("m", "a").alias("b")))
         least = large.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"))
         small = large.join(least, F.col("a") == F.col("of"))
-        edges = cut_lineage(small.select("a", F.col("m").alias("b"))
+        edges = stored(small.select("a", F.col("m").alias("b"))
                             .union(small.where("b != m").select("b", "m")).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
@@ -138,24 +150,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Equal sets are one node, named by their smallest id.
     sketches = cut_lineage(texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, signature binary"))
-    sets = cut_lineage(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("digest", "n_shingles")
+    sets = stored(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("digest", "n_shingles")
                        .agg(F.min_by(F.struct("id", "signature"), "id").alias("first"))
                        .select("digest", "n_shingles", "first.*"))
     bands_of = F.expr(f"transform(sequence(0, {bands - 1}), i -> "
                       f"xxhash64(i, substring(signature, i * {band_rows} + 1, {band_rows})))")
     filled = sets.select(F.explode(bands_of).alias("band"), "id")
     shared = filled.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    buckets = cut_lineage(filled.join(shared, "band"))
+    buckets = stored(filled.join(shared, "band"))
     candidates = buckets.select("id").distinct()
-    shingles = cut_lineage(texts.join(candidates, "id").mapInArrow(_full_sets(width), "id long, shingles binary"))
+    shingles = stored(texts.join(candidates, "id").mapInArrow(_full_sets(width), "id long, shingles binary"))
     needed = least_matches(len(factors), similarity)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(confirm(pairs.distinct(), sets, shingles, percent, needed))
+        return stored(confirm(pairs.distinct(), sets, shingles, percent, needed))
 
     links = confirmed(buckets.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")))
     # What is still apart is compared member by member, so that no link between groups is lost.
-    placed = cut_lineage(buckets.join(components(links), "id", "left")
+    placed = stored(buckets.join(components(links), "id", "left")
                          .withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(split.where("low < high").select("band"), "band")
@@ -169,7 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
     many = (many.join(many.groupBy("centre").agg(blocks.alias("blocks")), "centre")
             .join(sets.select("id", "signature"), "id").join(shingles, "id"))
-    links = links.union(confirmed(pairs)).union(cut_lineage(compare_in_blocks(many, percent, needed)))
+    links = links.union(confirmed(pairs)).union(stored(compare_in_blocks(many, percent, needed)))
     groups = components(links)
 
     nodes = (sets.select("digest", "n_shingles", F.col("id").alias("node"))
