@@ -242,6 +242,7 @@ def test_half_step_of_keys_that_span_blocks(spark, monkeypatch):
     factors = {u: rng.normal(size=10) for u in range(0, 400, 2)}
     users = spark.createDataFrame([(u, v.tolist()) for u, v in factors.items()], "user_id long, factors array<double>")
     monkeypatch.setattr(RC, "RATINGS_PER_BLOCK", 100)
+    monkeypatch.setattr(RC, "WHOLE_KEY_ROWS", 20)
     blocks = RC.rating_blocks(ratings, "movie_id", "user_id")
     assert blocks.any_split and blocks.rows.filter("movie_id = 1").select("block").distinct().count() > 3
     got = {r.movie_id: r for r in RC.half_step(blocks, users, 5, (1.0, 7.0)).collect()}
