@@ -23,6 +23,7 @@ from reelframe.plans import (
     classifiers,
     clusters,
     colon_files,
+    history,
     incremental,
     ingest,
     quality,
@@ -179,6 +180,8 @@ JOBS = {
     "classifier_model_reload": (classifiers.classifier_model_reload, None),
     "tree_holdout_predictions": (classifiers.tree_holdout_predictions, None),
     "tree_feature_importances": (classifiers.tree_feature_importances, None),
+    "classifier_cross_validation": (classifiers.classifier_cross_validation, None),
+    "kmeans_cluster_count_search": (clusters.kmeans_cluster_count_search, None),
     "kmeans_centres": (clusters.kmeans_centres, None),
     "kmeans_within_cost": (clusters.kmeans_within_cost, None),
     "kmeans_model_reload": (clusters.kmeans_model_reload, None),
@@ -189,6 +192,9 @@ JOBS = {
     "als_training_curve": (recommender.als_training_curve, None),
     "als_regularisation_search": (recommender.als_regularisation_search, None),
     "recommendation_ranking_quality": (recommender.recommendation_ranking_quality, None),
+    "recommendation_reasons": (recommender.recommendation_reasons, _table(["user_id", "pos", "reason_pos"])),
+    "rating_features_as_of": (history.rating_features_as_of, None),
+    "rating_history_periods": (history.rating_history_periods, _table(["user_id", "movie_id", "valid_from"])),
     "similar_movies": (recommender.similar_movies, _table(["movie_id", "pos"])),
     "rating_events_stream_current": (streams.rating_events_stream_current, _table(["user_id", "movie_id"])),
     "sample_lines_stream_classify": (streams.sample_lines_stream_classify, None),

@@ -125,7 +125,7 @@ class Scaling:
         return cls(*spark.read.parquet(f"{path.rstrip('/')}/scaling").first())
 
 
-def _spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Give an iterated input at least one partition per core (small files read as one)."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -165,7 +165,7 @@ def fit_lloyd(points: DataFrame, start: Sequence[Sequence[float]], max_iter: int
     if not start:
         return Centres([]), 0
     dim = len(start[0])
-    cached = _spread(points.select(F.col(features_col).alias("_x"))).persist()
+    cached = spread(points.select(F.col(features_col).alias("_x"))).persist()
     try:
         centres = Centres(start)
         for it in range(1, max_iter + 1):

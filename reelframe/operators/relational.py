@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelframe.session import cut_lineage
@@ -70,6 +70,35 @@ def numbered(df: DataFrame, order: Sequence[str], pos_col: str = "pos") -> DataF
             .drop("_part", "_of", "_before", "_place"))
 
 
+#: Seconds that one task orders at once for ``totals_before``.
+SPAN = 86_400
+
+
+def totals_before(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """For each ``key`` and second ``time`` in ``df``: ``n_before`` and ``sum_before`` of all earlier rows.
+
+    Rows are first added up by second, then by day.  Running totals over the
+    days of a key and over the seconds of a day add up to the result, so no
+    task orders more than a day's seconds or a key's days, however many rows a
+    key has.  ``value`` and ``time`` must not be null; null keys get no row in
+    a join with the result.
+    """
+    day = F.floor(F.col(time) / SPAN).alias("_day")
+    seconds = df.groupBy(key, day, time).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    days = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+
+    def before(column: str, order: WindowSpec) -> Column:
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    by_day, in_day = Window.partitionBy(key).orderBy("_day"), Window.partitionBy(key, "_day").orderBy(time)
+    days = days.select(key, "_day", before("_n", by_day).alias("_days_n"), before("_s", by_day).alias("_days_s"))
+    return (seconds.withColumn("_day_n", before("_n", in_day)).withColumn("_day_s", before("_s", in_day))
+            .join(days, [key, "_day"])
+            .select(key, time, (F.col("_days_n") + F.col("_day_n")).alias("n_before"),
+                    (F.col("_days_s") + F.col("_day_s")).alias("sum_before")))
+
+
 def cogroup(left: DataFrame, right: DataFrame, key: str,
             left_fields: Sequence[str], right_fields: Sequence[str],
             left_bag: str, right_bag: str) -> DataFrame:

@@ -7,5 +7,6 @@
 * ``classifiers`` - keyed-hash split, naive Bayes and decision-tree jobs
 * ``clusters`` - k-means jobs over item vectors and rating vectors
 * ``recommender`` - ridge half-steps, the factorisation and request scoring
+* ``history`` - what was known before each rating, and the periods in which ratings held
 * ``incremental`` - month-by-month merge of ratings into per-movie statistics
 """

@@ -7,11 +7,14 @@ smallest line ids and run Lloyd's algorithm for at most 20 iterations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import format_tuple
 from reelframe.operators import clustering as KM
+from reelframe.operators.cluster_choice import fit_side_by_side, separation
 from reelframe.operators.relational import first_n_per_group, numbered
 from reelframe.session import job_folder
 from reelframe.sources import tables as T
@@ -21,6 +24,8 @@ K = 10
 MAX_ITER = 20
 DIM = 48
 PER_CLUSTER = 5
+#: Numbers of clusters that the search compares.
+CLUSTER_COUNTS = range(2, 21)
 
 
 def vector_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +72,29 @@ def kmeans_fixed_start_scaled(spark: SparkSession, tables_dir: str, model_dir: s
     return centres.assign(scaled).select("line_id", "item_id", "cluster")
 
 
+def kmeans_cluster_count_search(spark: SparkSession, tables_dir: str,
+                                counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+    """How many clusters suit the item vectors: cost and separation of the deterministic k-means for each count.
+
+    One row per count of starting centres ``k``; ``best`` marks the highest
+    mean silhouette (the smallest ``k`` of those within 1e-9).  All models are
+    trained in the same passes over the points.  Without points there are no rows.
+    """
+    schema = "k int, cost double, n_clusters int, silhouette double, best boolean"
+    points = vector_points(spark, tables_dir)
+    first = KM.first_points(points, max(counts))
+    if not first:
+        return spark.createDataFrame([], schema)
+    features = KM.spread(points.select("features")).persist()
+    try:
+        found = separation(features, fit_side_by_side(features, [first[:k] for k in counts], MAX_ITER))
+    finally:
+        features.unpersist()
+    highest = max(silhouette for _, _, silhouette in found.values())
+    best = min(k for number, k in enumerate(counts) if found[number][2] >= highest - 1e-9)
+    return spark.createDataFrame([(k, *found[number], k == best) for number, k in enumerate(counts)], schema)
+
+
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final centres (index 0..K-1) and the number of points in each."""
     points, centres = _fixed_clusters(spark, tables_dir)

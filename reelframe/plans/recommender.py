@@ -139,6 +139,18 @@ def top_movies_for_requested_users(spark: SparkSession, tables_dir: str, n: int
         .select("user_id", "pos", "movie_id", "score")
 
 
+def recommendation_reasons(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """For each of the top ten recommendations, the ``n`` movies whose ratings by this viewer speak most for it.
+
+    ``contribution`` is the part of the recommendation's score that is due to
+    the viewer's ratings of ``reason_id``; the parts of all movies that the
+    viewer rated add up to the score.
+    """
+    top = cut_lineage(top_movies_for_requested_users(spark, tables_dir))
+    return (RC.reasons(top, rated_rows(spark, tables_dir), T.movie_factors(spark, tables_dir), n, RANK, REG)
+            .select("user_id", "pos", "movie_id", "reason_pos", "reason_id", "contribution"))
+
+
 def als_factorise(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                   init: str = "hashed") -> DataFrame:
     """Rank-5 factors of all rated users and movies after ten alternating rounds."""

@@ -72,3 +72,7 @@ def movie_factors(spark, tables_dir):
 
 def colon_lines(spark, tables_dir):
     return read_table(spark, tables_dir, "colon_lines")
+
+
+def rating_events(spark, tables_dir):
+    return read_table(spark, tables_dir, "rating_events")

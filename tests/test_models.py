@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelframe.operators import classification as CL
 from reelframe.operators import clustering as KM
 from reelframe.operators import recommendation as RC
+from reelframe.operators.cluster_choice import fit_side_by_side, separation
 from reelframe.operators.similarity import similar_items
 from reelframe.plans import classifiers as K
 from reelframe.plans import clusters as CS
@@ -352,10 +353,13 @@ def test_models_of_empty_tables(spark, empty_tables, scratch):
     for job in (K.naive_bayes_model, K.naive_bayes_holdout_predictions, K.naive_bayes_confusion, K.naive_bayes_score_all,
                 K.naive_bayes_class_metrics, K.classifier_model_reload, K.tree_holdout_predictions, CS.kmeans_assignments,
                 CS.movie_cluster_report, CS.kmeans_fixed_start, CS.kmeans_fixed_start_scaled, CS.kmeans_assignments_in_order,
-                CS.kmeans_model_reload, CS.cluster_report_lines, CS.cluster_genre_profile, CS.kmeans_centres):
+                CS.kmeans_model_reload, CS.cluster_report_lines, CS.cluster_genre_profile, CS.kmeans_centres,
+                CS.kmeans_cluster_count_search):
         assert job(spark, empty_tables).collect() == [], job.__name__
     for job in (K.naive_bayes_holdout_accuracy, K.tree_holdout_accuracy):
         assert tuple(job(spark, empty_tables).first()) == (None, 0, 0)
+    assert [tuple(r) for r in K.classifier_cross_validation(spark, empty_tables).collect()] == [
+        (fold, 0, 0, None, None, None) for fold in range(5)]
     assert {r.importance for r in K.tree_feature_importances(spark, empty_tables).collect()} == {0.0}
 
 
@@ -385,3 +389,77 @@ def test_scaled_clusters_match_numpy_and_ignore_units(spark, data_root, scratch)
         assert [got[r.line_id] for r in rows] == list(want)
     scaling.save(spark, scratch)
     assert KM.Scaling.load(spark, scratch).deviations == scaling.deviations
+
+
+def _silhouette(x, cluster):
+    """By its definition, from the squared distances of all pairs."""
+    pairs = ((x[:, None] - x[None]) ** 2).sum(-1)
+    scores = []
+    for i, own in enumerate(cluster):
+        others = [pairs[i, cluster == c].mean() for c in set(cluster) - {own}]
+        n = (cluster == own).sum()
+        if n == 1 or not others:
+            scores.append(0.0)
+        else:
+            near = pairs[i, cluster == own].sum() / (n - 1)
+            scores.append((min(others) - near) / max(min(others), near))
+    return np.mean(scores)
+
+
+def test_cluster_counts_compared_as_numpy_does(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    x = np.array([r.features for r in CS.vector_points(spark, tables).orderBy("line_id").collect()])
+    rows = {r.k: r for r in CS.kmeans_cluster_count_search(spark, tables).collect()}
+    assert sorted(rows) == list(range(2, 21))
+    want = {}
+    for k, row in rows.items():
+        cluster, _, cost = _numpy_lloyd(x, x[:k])
+        want[k] = _silhouette(x, cluster)
+        assert row.cost == pytest.approx(cost, rel=1e-9) and row.n_clusters == len(set(cluster))
+        assert row.silhouette == pytest.approx(want[k], abs=1e-9)
+    assert [k for k, row in rows.items() if row.best] == [max(want, key=want.get)]
+
+
+def test_separation_of_single_and_repeated_points(spark):
+    points = spark.createDataFrame([([0.0, 0.0],), ([0.0, 0.0],), ([9.0, 0.0],)], "features array<double>")
+    models = fit_side_by_side(points, [[[0.0, 0.0]], [[0.0, 0.0], [9.0, 0.0]], [[0.0, 0.0], [0.0, 0.0], [9.0, 0.0]]])
+    found = separation(points, models)
+    assert found[0] == (pytest.approx(54.0), 1, 0.0)
+    assert found[1] == found[2] == (0.0, 2, pytest.approx(2 / 3))  # the single point counts as 0
+
+
+def test_cross_validation_keeps_repeats_together(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    folds = K.specimen_folds(spark, tables)
+    assert folds.groupBy(*K.FEATURES).agg(F.count_distinct("fold").alias("n")).filter("n > 1").isEmpty()
+    data = folds.toPandas()
+    rows = K.classifier_cross_validation(spark, tables).orderBy("fold").collect()
+    assert [r.fold for r in rows] == list(range(5)) and sum(r.n_test for r in rows) == len(data)
+    for r in rows:
+        train, test = data[data.fold != r.fold], data[data.fold == r.fold]
+        assert (r.n_train, r.n_test) == (len(train), len(test))
+        assert r.majority_accuracy == pytest.approx((test.label == train.label.mode().min()).mean())
+        sums = train.groupby("label")[K.FEATURES].sum() + 1
+        prior = np.log((train.groupby("label").size() + 1) / (len(train) + len(sums)))
+        scores = test[K.FEATURES].to_numpy() @ np.log(sums.div(sums.sum(axis=1), axis=0)).to_numpy().T + prior.to_numpy()
+        assert r.naive_bayes_accuracy == pytest.approx((sums.index.to_numpy()[scores.argmax(axis=1)] == test.label).mean())
+    assert sum(r.tree_accuracy * r.n_test for r in rows) >= sum(r.majority_accuracy * r.n_test for r in rows)
+
+
+def test_reasons_add_up_to_the_score(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    top = {(r.user_id, r.pos): r for r in R.top_movies_for_requested_users(spark, tables).collect()}
+    recommended = spark.createDataFrame([(r.user_id, r.pos, r.movie_id) for r in top.values()],
+                                        "user_id long, pos int, movie_id long")
+    parts = RC.reasons(recommended, R.rated_rows(spark, tables), R.T.movie_factors(spark, tables), 10 ** 6).collect()
+    of = defaultdict(list)
+    for r in parts:
+        of[r.user_id, r.pos].append(r)
+    assert set(of) == set(top)
+    for key, rows in of.items():
+        assert sum(r.contribution for r in rows) == pytest.approx(top[key].score, abs=1e-9)
+    first = R.recommendation_reasons(spark, tables).collect()
+    assert not {(r.user_id, r.reason_id) for r in first} & {(r.user_id, r.movie_id) for r in first}
+    want = {(*key, p + 1): r.contribution for key, rows in of.items()
+            for p, r in enumerate(sorted(rows, key=lambda r: (-r.contribution, r.reason_id))[:3])}
+    assert {(r.user_id, r.pos, r.reason_pos): r.contribution for r in first} == pytest.approx(want, abs=1e-9)
