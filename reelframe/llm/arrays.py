@@ -90,15 +90,22 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
 
 
-@lru_cache(8)
+#: Per seed, the longest table of powers so far; shorter ones are its beginning.
+_longest_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(seed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    known = _longest_powers.get(seed)
+    if known is not None and len(known[0]) >= size:
+        return known
     base = int(np.random.default_rng(seed).integers(1 << 62)) * 8 + 5
     both = []
     for factor in (base, pow(base, -1, 1 << 64)):
         row = np.full(size, factor & (1 << 64) - 1, np.uint64)
         row[0] = 1
         both.append(np.multiply.accumulate(row))
-    return both[0], both[1]
+    _longest_powers[seed] = both[0], both[1]
+    return _longest_powers[seed]
 
 
 @lru_cache(8)

@@ -29,6 +29,8 @@ CAPACITY = 2048
 END_OF_TEXT = 1
 #: Words whose tokens a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: The tokenizer's results for a word take about a kilobyte until their ids are read.
+WORDS_ENCODED_AT_ONCE = 2_000
 #: Pieces that one task ranks at a time.
 ROWS_PER_CELL = 50_000
 
@@ -44,8 +46,12 @@ class WordTokens:
     def __init__(self, path: str, end: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.ids, self.lengths = np.array([end], np.uint32), np.ones(1, np.int64)
+        self.tokenizer, self.end = Tokenizer.from_file(path), end
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all words; the tokenizer stays."""
+        self.ids, self.lengths = np.array([self.end], np.uint32), np.ones(1, np.int64)
         self.hashes, self.rows, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.int64)
 
     def number(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -53,12 +59,15 @@ class WordTokens:
         distinct, first, at = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         new = ~np.isin(distinct, self.hashes, assume_unique=True)
         if new.any():
-            words = [data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
+            first, lengths, ids = first[new], [], []
+            for at_once in np.split(first, range(WORDS_ENCODED_AT_ONCE, len(first), WORDS_ENCODED_AT_ONCE)):
+                words = [data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace") for i in at_once]
+                found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+                lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+            lengths, ids = np.concatenate(lengths), np.concatenate(ids)
             hashes = np.concatenate([self.hashes, distinct[new]])
-            rows = np.concatenate([self.rows, len(self.lengths) + np.arange(len(found))])
+            rows = np.concatenate([self.rows, len(self.lengths) + np.arange(len(lengths))])
             order = np.argsort(hashes, kind="stable")
             self.hashes, self.rows = hashes[order], rows[order]
             self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
@@ -73,8 +82,8 @@ class WordTokens:
 
 
 @lru_cache(1)
-def _word_tokens(path: str, end: int) -> list[WordTokens]:
-    return [WordTokens(path, end)]
+def _word_tokens(path: str, end: int) -> WordTokens:
+    return WordTokens(path, end)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -96,12 +105,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         for batch in batches:
             for part in slices(batch, "text", 2 * SLICE_BYTES):
                 known = _word_tokens(tokenizer, end)
-                if len(known[0].rows) > REMEMBERED_WORDS:
-                    known[0] = WordTokens(tokenizer, end)
+                if len(known.rows) > REMEMBERED_WORDS:
+                    known.forget()
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, first = word_spans(data, offsets)
-                rows = np.insert(known[0].number(data, starts, ends), first[1:], 0)
-                ids, before = known[0].tokens(rows)
+                rows = np.insert(known.number(data, starts, ends), first[1:], 0)
+                ids, before = known.tokens(rows)
                 totals = np.diff(before[first + np.arange(len(first))])
                 pieces = -(-totals // capacity)
                 doc = np.repeat(np.arange(len(totals)), pieces)
