@@ -260,6 +260,21 @@ def test_half_step_of_keys_that_span_blocks(spark, monkeypatch):
     assert RC.half_step(blocks, users.limit(0), 5, (1.0, 7.0)).collect() == []
 
 
+def test_both_half_steps_from_the_same_blocks(spark):
+    """Movies are solved from blocks by user, by merged sums; the ratings are dealt only once."""
+    rng = np.random.default_rng(5)
+    rows = [(u, int(m), float(rng.integers(1, 6))) for u in range(60) for m in rng.integers(0, 9, 4)]
+    factors = {u: rng.normal(size=5) for u in range(0, 60, 2)}
+    users = spark.createDataFrame([(u, v.tolist()) for u, v in factors.items()], "user_id long, factors array<double>")
+    blocks = RC.rating_blocks(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), "user_id", "movie_id")
+    got = {r.movie_id: r for r in RC.half_step(blocks, users, key="movie_id").collect()}
+    for movie in {m for u, m, _ in rows if u in factors}:
+        y, r = (np.array(x) for x in zip(*[(factors[u], r) for u, m, r in rows if m == movie and u in factors]))
+        want = np.linalg.solve(y.T @ y + np.eye(5), y.T @ r)
+        assert got[movie].factors == pytest.approx(want, rel=1e-9, abs=1e-12) and got[movie].n_rows == len(r)
+        assert got[movie].sse[0] == pytest.approx(((r - y @ want) ** 2).sum(), abs=1e-9)
+
+
 def _numpy_split_and_fit(tables, reg, rounds=10):
     con = duckdb.connect()
     rows = con.execute(f"""SELECT user_id, movie_id, rating, CAST(('0x' || substr(md5('11:' || user_id || ':' || movie_id), 1, 8))
