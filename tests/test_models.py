@@ -216,6 +216,23 @@ def test_top_movies_against_brute_force(spark, data_root):
     assert set(got) == req & set(users)
 
 
+def test_best_items_are_found_without_scoring_all():
+    """Equals scoring every pair, with equal items, rounded scores and rated items left out."""
+    rng = np.random.default_rng(4)
+    ids, factors, users = rng.permutation(9000)[:3000], rng.normal(size=(3000, 5)), rng.normal(size=(50, 5))
+    factors[1500:] = factors[:1500]
+    cells = RC.ItemCells(ids, factors)
+    assert len(cells.centres) > 3000 / RC.CELL_ITEMS
+    rated = rng.random((50, 3000)) < 0.3
+    order = np.argsort(ids)
+    for decimals in (None, 1):
+        user, pos, item, _ = cells.best(users, np.flatnonzero(rated), 10, decimals)
+        scores = sum(users[:, i, None] * factors[order, i] for i in range(5))
+        scores = np.where(rated, -np.inf, scores if decimals is None else scores.round(decimals))
+        for u in range(50):
+            assert item[user == u].tolist() == ids[order][np.lexsort((ids[order], -scores[u]))[:10]].tolist()
+
+
 def test_training_curve_never_rises(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     curve = sorted(R.als_training_curve(spark, tables, state_dir=f"{scratch}/curve").collect(),
