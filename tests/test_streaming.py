@@ -1,5 +1,7 @@
 """Streaming jobs: any arrival order and batching, late rows, and restarts give the batch result."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -220,3 +222,12 @@ def test_sample_lines_are_classified_once(spark, data_root, scratch):
 def test_no_training_rows_no_predictions(spark, data_root, scratch):
     write_tables(spark, scratch, specimens=[], dat_lines=[(1, "samples.data", "1,1.5,1,1,1,1,1,1,1,1,2")])
     assert J.run_sample_lines_classify(spark, scratch, f"{scratch}/state").collect() == []
+
+
+def test_current_ratings_hold_no_pair_between_batches(spark, scratch):
+    """Late, repeated and null rows over several batches give the right table without a state store."""
+    source = write_parts(spark, f"{scratch}/in", "ratings", [
+        [(1, 1, 3.0, 20), (1, 1, 5.0, 10), (2, 1, None, None)], [(1, 1, 1.0, 15), (2, 1, 2.0, None)], [(1, 1, 4.0, 20)]])
+    got = J.run_ratings_latest(spark, scratch, f"{scratch}/state", source, files_per_batch=1)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 4.0, 20, 4), (2, 1, 2.0, None, 2)]
+    assert not os.path.exists(f"{scratch}/state/checkpoint-latest-parts/state")
