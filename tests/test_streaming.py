@@ -10,6 +10,7 @@ from reelframe.plans import incremental as INC
 from reelframe.plans import ingest as I
 from reelframe.plans import recommender as R
 from reelframe.plans import classifiers as K
+from reelframe.session import STATE_STORE
 from reelframe.streaming import jobs as J
 from reelframe.streaming.sinks import GreatestRows
 from tests.oracle import assert_same, rows_of_spark
@@ -231,3 +232,20 @@ def test_current_ratings_hold_no_pair_between_batches(spark, scratch):
     got = J.run_ratings_latest(spark, scratch, f"{scratch}/state", source, files_per_batch=1)
     assert sorted(map(tuple, got.collect())) == [(1, 1, 4.0, 20, 4), (2, 1, 2.0, None, 2)]
     assert not os.path.exists(f"{scratch}/state/checkpoint-latest-parts/state")
+
+
+def test_seen_rows_are_kept_on_disk_in_any_session(spark, scratch):
+    """Sessions that keep other streams' state in memory still keep the seen rows in RocksDB."""
+    source = write_parts(spark, f"{scratch}/in", "ratings", [[(1, 1, 3.0, 20)] * 2, [(1, 1, 3.0, 20), (1, 1, None, 20)]])
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, in_memory)
+    try:
+        got = J.run_ratings_dedup(spark, scratch, f"{scratch}/state", source, files_per_batch=1)
+        assert spark.conf.get(STATE_STORE) == in_memory
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    assert sorted(map(str, got.collect())) == sorted(map(str, spark.createDataFrame(
+        [(1, 1, 3.0, 20), (1, 1, None, 20)], J.RATING_SCHEMA).collect()))
+    with open(f"{scratch}/state/checkpoint-dedup/offsets/0") as log:
+        assert "RocksDB" in log.read()
