@@ -292,6 +292,13 @@ def test_both_half_steps_from_the_same_blocks(spark):
         assert got[movie].sse[0] == pytest.approx(((r - y @ want) ** 2).sum(), abs=1e-9)
 
 
+def test_objective_of_a_half_step_reads_no_ratings(spark):
+    users = spark.createDataFrame([(1, [1.0, 2.0], 3, [4.0]), (2, [0.0, 1.0], 1, [5.0])],
+                                  "user_id long, factors array<double>, n_rows long, sse array<double>")
+    items = spark.createDataFrame([(7, [2.0, 0.0])], "movie_id long, factors array<double>")
+    assert tuple(RC.objective(None, users, items, 2.0).first()) == pytest.approx((4, 9.0, 20.0, 29.0, 1.5))
+
+
 def _numpy_split_and_fit(tables, reg, rounds=10):
     con = duckdb.connect()
     rows = con.execute(f"""SELECT user_id, movie_id, rating, CAST(('0x' || substr(md5('11:' || user_id || ':' || movie_id), 1, 8))
