@@ -292,6 +292,25 @@ def test_both_half_steps_from_the_same_blocks(spark):
         assert got[movie].sse[0] == pytest.approx(((r - y @ want) ** 2).sum(), abs=1e-9)
 
 
+def test_kept_blocks_are_packed(spark):
+    """Kept blocks hold one row each, not one a rating, and give the same factors for both sides."""
+    rng = np.random.default_rng(6)
+    rows = [(u, int(m), float(rng.integers(1, 6))) for u in range(90) for m in rng.integers(0, 9, 4)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    factors = {side: spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(0, n, 2)],
+                                           f"{side} long, factors array<double>") for side, n in (("user_id", 90), ("movie_id", 9))}
+    blocks = RC.rating_blocks(ratings, "user_id", "movie_id")
+    kept = blocks.persist()
+    try:
+        assert kept.packed.count() == blocks.rows.select("block").distinct().count() <= len(blocks.numbers)
+        for side, other in (("user_id", "movie_id"), ("movie_id", "user_id")):
+            want, got = ({r[side]: (r.n_rows, *r.factors) for r in RC.half_step(b, factors[other], key=side).collect()}
+                         for b in (blocks, kept))
+            assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)
+    finally:
+        kept.unpersist()
+
+
 def test_objective_of_a_half_step_reads_no_ratings(spark):
     users = spark.createDataFrame([(1, [1.0, 2.0], 3, [4.0]), (2, [0.0, 1.0], 1, [5.0])],
                                   "user_id long, factors array<double>, n_rows long, sse array<double>")
