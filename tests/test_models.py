@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelframe.operators import classification as CL
 from reelframe.operators import clustering as KM
 from reelframe.operators import recommendation as RC
+from reelframe.operators import similarity
 from reelframe.operators.cluster_choice import fit_side_by_side, separation
 from reelframe.operators.similarity import similar_items
 from reelframe.plans import classifiers as K
@@ -402,6 +403,19 @@ def test_similar_items_of_a_heavy_user(spark):
             assert len({r.similar_id for r in own.values()} - {m}) == len(own)
 
 
+def test_similar_items_of_an_item_in_many_blocks(spark, monkeypatch):
+    """One item that every user rated is dealt over many blocks, whose sums are added up."""
+    monkeypatch.setattr(similarity, "VALUES_PER_BLOCK", 20)
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(200) for m in {0, 1 + u % 7, 1 + u % 11}]
+    matrix = np.zeros((12, 200))
+    for u, m, v in rows:
+        matrix[m, u] = v
+    scaled = matrix / np.linalg.norm(matrix, axis=1)[:, None]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, value double")
+    got = [r.similarity for r in similar_items(table, "user_id", "movie_id", 3).filter("movie_id = 0").orderBy("pos").collect()]
+    assert got == pytest.approx(sorted((scaled[0] @ scaled[1:].T).tolist(), reverse=True)[:3], abs=1e-12)
+
+
 @pytest.fixture()
 def empty_tables(spark, scratch):
     return write_tables(spark, scratch, specimens=[], vector_lines=[], movies=[])
