@@ -247,10 +247,16 @@ GROUP BY movie_id
 
 
 def ratings_without_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rater ids missing from users, with row and distinct-movie counts."""
-    totals = (T.ratings(spark, tables_dir).groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movie_id").alias("n_movies")))
-    return _without_match(totals, T.users(spark, tables_dir), "user_id")
+    """Rater ids missing from users, with row and distinct-movie counts.
+
+    There are almost as many (viewer, movie) pairs as ratings, so known viewers
+    are left out before any pair is counted.  What remains is dealt again, which
+    lets Spark split a viewer with very many ratings in the join.
+    """
+    unknown = (T.ratings(spark, tables_dir).select("user_id", "movie_id")
+               .join(T.users(spark, tables_dir).select("user_id"), "user_id", "left_anti")
+               .repartition("user_id", "movie_id"))
+    return unknown.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movie_id").alias("n_movies"))
 
 
 RATINGS_WITHOUT_USER_SQL = """

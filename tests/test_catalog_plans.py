@@ -46,3 +46,8 @@ CASES = [
 def test_matches_sql(spark, data_root, scale, job, sql):
     tables = f"{data_root}/{scale}"
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_known_viewers_leave_before_pairs_are_counted(spark, data_root):
+    plan = C.ratings_without_user(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.rindex("Aggregate") < plan.index("LeftAnti")
