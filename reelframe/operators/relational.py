@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.session import cut_lineage
@@ -70,33 +70,74 @@ def numbered(df: DataFrame, order: Sequence[str], pos_col: str = "pos") -> DataF
             .drop("_part", "_of", "_before", "_place"))
 
 
-#: Seconds that one task orders at once for ``totals_before``.
-SPAN = 86_400
+#: Seconds of a heavy key that one task orders at once, and the rows that make a key heavy.
+SPAN, HEAVY_ROWS = 86_400, 1_000_000
+#: Groups of keys whose rows are counted together to find out which keys may be heavy.
+KEY_GROUPS = 65_536
 
 
-def totals_before(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """For each ``key`` and second ``time`` in ``df``: ``n_before`` and ``sum_before`` of all earlier rows.
+def heavy_keys(df: DataFrame, key: str, rows: int = HEAVY_ROWS) -> DataFrame | None:
+    """The values of ``key`` that more than ``rows`` rows share; None if there are none.
 
-    Rows are first added up by second, then by day.  Running totals over the
-    days of a key and over the seconds of a day add up to the result, so no
-    task orders more than a day's seconds or a key's days, however many rows a
-    key has.  ``value`` and ``time`` must not be null; null keys get no row in
-    a join with the result.
+    Only keys of groups with that many rows are counted one by one.
     """
-    day = F.floor(F.col(time) / SPAN).alias("_day")
-    seconds = df.groupBy(key, day, time).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    days = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-
-    def before(column: str, order: WindowSpec) -> Column:
-        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-    by_day, in_day = Window.partitionBy(key).orderBy("_day"), Window.partitionBy(key, "_day").orderBy(time)
-    days = days.select(key, "_day", before("_n", by_day).alias("_days_n"), before("_s", by_day).alias("_days_s"))
-    return (seconds.withColumn("_day_n", before("_n", in_day)).withColumn("_day_s", before("_s", in_day))
-            .join(days, [key, "_day"])
-            .select(key, time, (F.col("_days_n") + F.col("_day_n")).alias("n_before"),
-                    (F.col("_days_s") + F.col("_day_s")).alias("sum_before")))
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+    crowded = df.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows)
+    groups = [r["_group"] for r in crowded.select("_group").collect()]
+    if not groups:
+        return None
+    counts = df.filter(group.isin(groups)).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > rows).select(key)
+
+
+def with_totals_before(df: DataFrame, keys: Sequence[str], time: str, value: str,
+                       heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """``df`` with the number and sum of ``value`` of all earlier rows of the same key.
+
+    For each of ``keys`` there are two columns, ``<key>_n`` and ``<key>_sum``;
+    earlier means a smaller whole ``time``.  Rows are shuffled once for each
+    key.  A key with more than ``heavy_rows`` rows is dealt by day, and the
+    totals of its earlier days are added, so no task orders all of its rows.
+    Rows with a null key are left out; ``time`` and ``value`` must not be null.
+    """
+    day = F.floor(F.col(time) / SPAN)
+    df = df.dropna(subset=list(keys))
+    result = df
+    for key in keys:
+        heavy = heavy_keys(df, key, heavy_rows)
+        if heavy is None:
+            result = result.withColumns({f"{key}_day": F.lit(None).cast("long"), f"{key}_n": F.lit(0).cast("long"),
+                                         f"{key}_sum": F.lit(0.0)})
+            continue
+        earlier = Window.partitionBy(key).orderBy(f"{key}_day").rowsBetween(Window.unboundedPreceding, -1)
+        days = (df.join(F.broadcast(heavy), key, "left_semi").groupBy(key, day.alias(f"{key}_day"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+                .select(F.col(key).alias("_key"), f"{key}_day", F.sum("_n").over(earlier).alias(f"{key}_n"),
+                        F.sum("_s").over(earlier).alias(f"{key}_sum")))
+        # A row for each day of the few heavy keys.
+        result = result.join(F.broadcast(days), (F.col(key) == F.col("_key")) & (day == F.col(f"{key}_day")), "left").drop("_key")
+    for key in keys:
+        before = Window.partitionBy(key, f"{key}_day").orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+        result = result.withColumns({
+            f"{key}_n": F.coalesce(f"{key}_n", F.lit(0)) + F.count(F.lit(1)).over(before),
+            f"{key}_sum": F.coalesce(f"{key}_sum", F.lit(0.0)) + F.coalesce(F.sum(value).over(before), F.lit(0.0)),
+        }).drop(f"{key}_day")
+    return result
+
+
+#: Parts that ``spread_join`` deals each key's rows into.
+SPREAD = 16
+
+
+def spread_join(df: DataFrame, other: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """``df`` joined with ``other``, for a ``key`` that a large share of ``df`` may have in common.
+
+    The rows of a key are dealt over several tasks by their ``by``, and
+    ``other``, the far smaller side, is repeated for each.
+    """
+    parts = other.withColumn("_part", F.explode(F.lit(list(range(SPREAD)))))
+    return (df.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+            .join(parts, [key, "_part"], how).drop("_part"))
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.operators.relational import totals_before
+from reelframe.operators.relational import with_totals_before
 from reelframe.sources import tables as T
 
 
@@ -22,13 +22,11 @@ def rating_features_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     future.  Rows without a rating or a time are neither returned nor counted.
     """
     rows = T.ratings(spark, tables_dir).filter(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-    for side in ("movie", "user"):
-        known = (totals_before(rows, f"{side}_id", "ts", "rating")
-                 .select(f"{side}_id", "ts", F.col("n_before").alias(f"{side}_n_before"),
-                         F.try_divide("sum_before", "n_before").alias(f"{side}_avg_before")))
-        rows = rows.join(known, [f"{side}_id", "ts"])
-    return rows.select("user_id", "movie_id", "rating", "ts", "movie_n_before", "movie_avg_before",
-                       "user_n_before", "user_avg_before")
+    # Viewers first: their small totals add less to the second shuffle.
+    rows = with_totals_before(rows, ["user_id", "movie_id"], "ts", "rating")
+    return rows.select("user_id", "movie_id", "rating", "ts",
+                       F.col("movie_id_n").alias("movie_n_before"), F.try_divide("movie_id_sum", "movie_id_n").alias("movie_avg_before"),
+                       F.col("user_id_n").alias("user_n_before"), F.try_divide("user_id_sum", "user_id_n").alias("user_avg_before"))
 
 
 RATING_FEATURES_AS_OF_SQL = """

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelframe.operators.relational import SPAN
+from reelframe.operators.relational import SPAN, with_totals_before
 from reelframe.plans import history as H
 from reelframe.streaming.jobs import rating_events_stream_current
 from tests.oracle import assert_same, rows_of_spark
@@ -28,6 +28,16 @@ def test_features_see_only_earlier_seconds(spark, scratch):
         (SPAN + 1, 4, 2.25, 1, 4.0)]
 
 
+def test_features_of_keys_with_many_ratings(spark, data_root):
+    """Ratings are shuffled once for each side; a movie or viewer with many of them is dealt by day."""
+    features = H.rating_features_as_of(spark, f"{data_root}/sf0.001")
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    rows = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet").dropna(subset=["rating", "ts"])
+    whole, dealt = (rows_of_spark(with_totals_before(rows, ["user_id", "movie_id"], "ts", "rating", heavy))
+                    for heavy in (1_000_000, 20))
+    assert whole == dealt
+
+
 def test_later_ratings_change_no_earlier_features(spark, data_root, scratch):
     ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet")
     until = ratings.approxQuantile("ts", [0.5], 0.01)[0]
