@@ -535,3 +535,12 @@ def test_reasons_add_up_to_the_score(spark, data_root):
     want = {(*key, p + 1): r.contribution for key, rows in of.items()
             for p, r in enumerate(sorted(rows, key=lambda r: (-r.contribution, r.reason_id))[:3])}
     assert {(r.user_id, r.pos, r.reason_pos): r.contribution for r in first} == pytest.approx(want, abs=1e-9)
+
+
+def test_each_block_of_ratings_has_its_own_partition(spark, monkeypatch):
+    """A task sorts one block at a time in memory, however many ratings there are."""
+    monkeypatch.setattr(RC, "RATINGS_PER_BLOCK", 20)
+    ratings = spark.range(2000).selectExpr("id AS user_id", "id % 7 AS movie_id", "3.0 AS rating")
+    rows = RC.rating_blocks(ratings, "user_id", "movie_id").rows
+    dealt = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count_distinct("block").alias("n")).collect()
+    assert len(dealt) > spark.sparkContext.defaultParallelism and {r.n for r in dealt} == {1}
