@@ -1,6 +1,7 @@
 """Classifiers, k-means and factorisation checked against closed forms, NumPy and their laws."""
 
 import os
+import re
 from collections import defaultdict
 
 import duckdb
@@ -544,3 +545,8 @@ def test_each_block_of_ratings_has_its_own_partition(spark, monkeypatch):
     rows = RC.rating_blocks(ratings, "user_id", "movie_id").rows
     dealt = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count_distinct("block").alias("n")).collect()
     assert len(dealt) > spark.sparkContext.defaultParallelism and {r.n for r in dealt} == {1}
+
+
+def test_known_ratings_are_averaged_for_requested_pairs_only(spark, data_root):
+    plan = R.prediction_vs_known_rating(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"LeftSemi, \(\(user_id#\d+L = user_id#\d+L\) AND \(movie_id", plan)
