@@ -29,6 +29,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.operators.relational import spread_join
 from reelframe.session import cut_lineage
 
 
@@ -238,7 +239,8 @@ def fit_sparse_lloyd(entries: DataFrame, k: int = 10, max_iter: int = 20) -> Dat
             if changed == 0:
                 return assignment
         sizes = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"))
-        moved = (entries.join(assignment, "item").groupBy("cluster", "dim")
+        # An item may hold a large share of all entries.
+        moved = (spread_join(entries, assignment, "item", "dim").groupBy("cluster", "dim")
                  .agg(F.sum("value").alias("_s"))
                  .join(sizes, "cluster")
                  .select("cluster", "dim", (F.col("_s") / F.col("_n")).alias("value")))

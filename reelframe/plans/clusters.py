@@ -175,9 +175,12 @@ def rating_vector_clusters(spark: SparkSession, tables_dir: str, k: int = K,
 
     A movie's vector has one dimension per user: the mean of that user's
     non-null ratings of the movie, 0 where there is none.  Only the non-zero
-    (movie, user) entries are ever stored.
+    (movie, user) entries are ever stored.  There are almost as many of them as
+    ratings, so ratings are dealt to their pairs first: a task then adds up a
+    shuffle partition's pairs, not those of a whole piece of a file.
     """
     entries = (T.ratings(spark, tables_dir).filter(F.col("rating").isNotNull())
+               .select("movie_id", "user_id", "rating").repartition("movie_id", "user_id")
                .groupBy("movie_id", "user_id").agg(F.avg("rating").alias("value"))
                .select(F.col("movie_id").alias("item"), F.col("user_id").alias("dim"), "value"))
     return (KM.fit_sparse_lloyd(entries, k, max_iter)

@@ -14,6 +14,7 @@ from reelframe.operators import clustering as KM
 from reelframe.operators import recommendation as RC
 from reelframe.operators import similarity
 from reelframe.operators.cluster_choice import fit_side_by_side, separation
+from reelframe.operators.relational import spread_join
 from reelframe.operators.similarity import similar_items
 from reelframe.plans import classifiers as K
 from reelframe.plans import clusters as CS
@@ -550,3 +551,21 @@ def test_each_block_of_ratings_has_its_own_partition(spark, monkeypatch):
 def test_known_ratings_are_averaged_for_requested_pairs_only(spark, data_root):
     plan = R.prediction_vs_known_rating(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"LeftSemi, \(\(user_id#\d+L = user_id#\d+L\) AND \(movie_id", plan)
+
+
+def test_users_of_earlier_rounds_need_no_room(spark, scratch):
+    ratings = spark.range(300).selectExpr("id % 40 AS user_id", "id * 7 % 11 AS movie_id", "1.0 + id % 5 AS rating")
+    found = []
+    for stored in (True, False):
+        _, movies = RC.fit_als(ratings, f"{scratch}/{stored}", iterations=2, store_users=stored)
+        found.append({r.movie_id: r.factors for r in movies.collect()})
+    assert sorted(x for x in os.listdir(f"{scratch}/False") if x.endswith("user_id")) == ["001-user_id"]
+    assert found[0].keys() == found[1].keys()
+    assert all(found[1][k] == pytest.approx(v, rel=1e-6) for k, v in found[0].items())
+
+
+def test_spread_join_is_a_join(spark):
+    left = spark.range(500).selectExpr("if(id % 3 = 0, id % 50, 1) AS item", "id AS dim")
+    right = spark.range(40).selectExpr("id AS item", "id % 4 AS cluster")
+    assert sorted(map(tuple, spread_join(left, right, "item", "dim").collect())) == sorted(
+        map(tuple, left.join(right, "item").collect()))
