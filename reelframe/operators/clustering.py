@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -135,23 +135,22 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 # Rows per NumPy block when scoring points against centres (bounds task memory).
-NEAREST_BLOCK_ROWS = 4096
+NEAREST_BLOCK_ROWS = 512
 
 
 def _nearest_udf(centres: Sequence[Sequence[float]]):
     c = np.asarray(centres, dtype=float)
 
-    @F.pandas_udf("int")
-    def nearest(features: pd.Series) -> pd.Series:
-        if len(features) == 0:
-            return pd.Series([], dtype="int32")
-        x = np.stack(features.to_numpy()).astype(float)
+    @F.arrow_udf("int")
+    def nearest(features: pa.Array) -> pa.Array:
+        # The values as they lie in the batch: no object for each row, no copy.
+        x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1) if len(features) else np.zeros((0, 1))
         out = np.empty(len(x), dtype=np.int32)
         for lo in range(0, len(x), NEAREST_BLOCK_ROWS):
             block = x[lo:lo + NEAREST_BLOCK_ROWS]
             d2 = ((block[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
             out[lo:lo + len(block)] = d2.argmin(axis=1)
-        return pd.Series(out)
+        return pa.array(out)
 
     return nearest
 
