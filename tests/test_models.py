@@ -564,6 +564,30 @@ def test_users_of_earlier_rounds_need_no_room(spark, scratch):
     assert all(found[1][k] == pytest.approx(v, rel=1e-6) for k, v in found[0].items())
 
 
+def test_full_step_is_both_half_steps(spark):
+    """Also with a movie without a start factor and a user who rated only that."""
+    ratings = spark.range(600).selectExpr("id % 70 AS user_id", "id * 7 % 31 AS movie_id", "1.0 + id % 5 AS rating")
+    ratings = ratings.unionByName(spark.sql("SELECT 99L AS user_id, 500L AS movie_id, 3.0 AS rating"))
+    start = RC.hashed_factors(ratings.select("movie_id").distinct().filter("movie_id NOT IN (5, 500)"), "movie_id")
+    blocks, regs = RC.rating_blocks(ratings, "user_id", "movie_id").persist(), (1.0, 4.0)
+    start = start.select("movie_id", F.concat("factors", "factors").alias("factors"))
+    users = RC.half_step(blocks, start, regs=regs).collect()
+    want = {r.movie_id: r for r in RC.half_step(blocks, spark.createDataFrame(users), regs=regs, key="movie_id").collect()}
+    got = {r.movie_id: r for r in RC.full_step(blocks, start, regs=regs).collect()}
+    blocks.unpersist()
+    assert got.keys() == want.keys() and 5 in got and 500 not in got
+    for movie, row in want.items():
+        assert got[movie].n_rows == row.n_rows
+        assert got[movie].factors == pytest.approx(row.factors) and got[movie].sse == pytest.approx(row.sse)
+    lengths = np.square([r.factors for r in users]).reshape(len(users), 2, 5).sum(axis=(0, 2))
+    assert np.sum([r.norms for r in got.values()], axis=0) == pytest.approx(lengths)
+
+
+def test_training_curve_reads_no_users_of_earlier_rounds(spark, data_root, scratch):
+    R.als_training_curve(spark, f"{data_root}/sf0.001", state_dir=f"{scratch}/lean-curve")
+    assert sorted(x for x in os.listdir(f"{scratch}/lean-curve") if x.endswith("user_id")) == ["009-user_id"]
+
+
 def test_spread_join_is_a_join(spark):
     left = spark.range(500).selectExpr("if(id % 3 = 0, id % 50, 1) AS item", "id AS dim")
     right = spark.range(40).selectExpr("id AS item", "id % 4 AS cluster")
