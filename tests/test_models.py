@@ -588,6 +588,11 @@ def test_training_curve_reads_no_users_of_earlier_rounds(spark, data_root, scrat
     assert sorted(x for x in os.listdir(f"{scratch}/lean-curve") if x.endswith("user_id")) == ["009-user_id"]
 
 
+def test_ratings_are_not_sorted_to_find_unscorable_requests(spark, data_root):
+    plan = R.unscorable_requests(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
+
+
 def test_spread_join_is_a_join(spark):
     left = spark.range(500).selectExpr("if(id % 3 = 0, id % 50, 1) AS item", "id AS dim")
     right = spark.range(40).selectExpr("id AS item", "id % 4 AS cluster")
