@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelframe.llm.arrays import SLICE_BYTES, documents, slices, text_bytes, word_hashes, word_spans
+from reelframe.llm.arrays import SLICE_BYTES, documents, ragged, slices, text_bytes, word_hashes, word_spans
 from reelframe.session import cut_lineage
 
 CAPACITY = 2048
 END_OF_TEXT = 1
 #: Words whose tokens a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
-#: The tokenizer's results for a word take about a kilobyte until their ids are read.
+#: The tokenizer's results for a word take some hundred bytes until their ids are read.
 WORDS_ENCODED_AT_ONCE = 2_000
 #: Pieces that one task ranks at a time.
 ROWS_PER_CELL = 50_000
@@ -61,10 +61,9 @@ class WordTokens:
         if new.any():
             first, lengths, ids = first[new], [], []
             for at_once in np.split(first, range(WORDS_ENCODED_AT_ONCE, len(first), WORDS_ENCODED_AT_ONCE)):
-                words = [data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace") for i in at_once]
-                found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-                lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-                ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+                found, counts = self.encode(data, starts[at_once], ends[at_once])
+                lengths.append(counts)
+                ids.append(found)
             lengths, ids = np.concatenate(lengths), np.concatenate(ids)
             hashes = np.concatenate([self.hashes, distinct[new]])
             rows = np.concatenate([self.rows, len(self.lengths) + np.arange(len(lengths))])
@@ -74,6 +73,21 @@ class WordTokens:
             self.starts = np.cumsum(self.lengths) - self.lengths
         return self.rows[np.searchsorted(self.hashes, distinct)][at]
 
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words ``data[start:end]`` in turn, and how many each word has.
+
+        The words are encoded as one text, which takes half the time of a text for each.
+        """
+        sizes = ends - starts + 1
+        joined = data[np.minimum(ragged(starts, sizes), len(data) - 1)]
+        joined[np.cumsum(sizes) - 1] = ord(" ")
+        text = joined.tobytes().decode("utf-8", "replace")
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        begins = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(ids))[::2]
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
+        return ids, np.bincount(np.searchsorted(spaces, begins), minlength=len(starts))
+
     def tokens(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``rows`` in turn, and how many ids came before each row (n + 1)."""
         lengths = self.lengths[rows]

@@ -4,9 +4,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelframe.llm.arrays import text_bytes, word_spans
 from reelframe.llm.boilerplate import drop_boilerplate_lines
 from reelframe.llm.exact_duplicates import exact_duplicates
 from reelframe.llm.fingerprints import fingerprint, hashes, likeness, positions, winnow, words_of
@@ -14,7 +16,7 @@ from reelframe.llm.language import language_of, train, train_on
 from reelframe.llm.licenses import read_expression, scan_licenses
 from reelframe.llm.mixing import mix_sources
 from reelframe.llm.near_duplicates import near_duplicates
-from reelframe.llm.packing import pack, packing_patterns, token_pieces
+from reelframe.llm.packing import WordTokens, pack, packing_patterns, token_pieces
 from reelframe.llm.repeated_passages import collection_order, drop_repeated_passages
 from reelframe.llm.repeated_windows import drop_repeated_windows
 
@@ -175,6 +177,25 @@ def test_packing_is_gapless_and_round_trips(docs, empty):
     assert token_pieces(empty, path).collect() == []
 
 
+def test_words_are_encoded_together():
+    """Made-up words with special strings, joining marks and other white space, in one call of the tokenizer."""
+    words = ["don't", "x<|endoftext|>y", "e\u0301te\u0301", "a\u00a0b", "\u0301", "\u3000", "1234,", "\U0001f642!", "The"]
+    known = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    want, calls = [known.tokenizer.encode(w, add_special_tokens=False).ids for w in words], []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return library.encode(text, **options)
+
+    library, known.tokenizer = known.tokenizer, Counted()
+    data, offsets = text_bytes(pa.array([" ".join(words)]))
+    starts, ends, _ = word_spans(data, offsets)
+    ids, before = known.tokens(known.number(data, starts, ends))
+    assert [ids[a:b].tolist() for a, b in zip(before, before[1:])] == want
+    assert len(calls) == 1
+
+
 def test_patterns_hold_the_histogram():
     histogram = {5: 7, 3: 10, 2: 1, 8: 2}
     held = {}
